@@ -41,7 +41,7 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     norm = _normalise(df)
     rows = []
     for r in norm.itertuples(index=False):
-        rows.append(tuple(None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT) else v for v in r))
+        rows.append(tuple(None if (v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v))) else v for v in r))
     return sorted(rows, key=lambda t: tuple((v is None, str(type(v)), str(v)) for v in t))
 
 
