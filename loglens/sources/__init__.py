@@ -8,6 +8,7 @@ from loglens.sources.sinks import (
     overwrite_partitions,
     publish_log_lines,
     read_results,
+    replace_table,
     write_snapshot,
 )
 from loglens.sources.tables import read_table, stream_table, table_path
@@ -25,6 +26,7 @@ __all__ = [
     "read_log_topic",
     "read_results",
     "read_table",
+    "replace_table",
     "run_dir",
     "stream_log_lines",
     "stream_table",

@@ -19,6 +19,20 @@ def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", options: di
     df.write.format(fmt).mode("overwrite").options(**(options or {})).save(target)
 
 
+def replace_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Overwrite ``target`` with ``df``, also when ``df`` is computed from ``target`` itself.
+
+    The rows are first materialised with ``checkpoint()`` in the session's
+    shared checkpoint folder, which cuts the lineage back to ``target`` before
+    Spark clears it.
+    """
+    from loglens.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    stable = df.checkpoint(eager=True)
+    write_snapshot(stable, target, fmt, options)
+
+
 def append_alerts(
     alerts: DataFrame,
     target: str,
