@@ -24,4 +24,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    # The file source takes a non-glob path as a folder; a one-element glob
+    # matches the table whether it is a single file or a folder of files.
+    return reader.parquet(os.path.join(data_dir, "{" + f"{name}.parquet" + "}"))
