@@ -32,7 +32,7 @@ parsed AS (
          CASE WHEN matched THEN g.method END AS method,
          CASE WHEN matched THEN g.url END AS url,
          CASE WHEN matched THEN g.protocol END AS protocol,
-         CASE WHEN matched THEN CAST(g.status AS INTEGER) END AS status,
+         CASE WHEN matched THEN TRY_CAST(g.status AS INTEGER) END AS status,
          CASE WHEN matched THEN TRY_CAST(g.size AS BIGINT) END AS size_bytes
   FROM groups
 ),

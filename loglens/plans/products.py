@@ -152,3 +152,28 @@ SELECT product_path, product_id, count(*) AS request_count,
 FROM products p
 WHERE NOT EXISTS (SELECT 1 FROM catalog_products c WHERE c.url_path = p.product_path AND c.product_id = p.product_id)
 GROUP BY 1, 2"""
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Heavy hitters: product keys holding at least ``phi`` of all product requests.
+
+    Every key at or above ``phi * N`` is reported and none below
+    ``(phi - eps) * N``, with ``est_count`` within ``eps * N`` of the true count.
+    The counts here are exact (so the bounds hold with no slack): the map-side
+    partial aggregate already reduces each split to one row per key, which
+    costs less than merging per-split frequency sketches for a key space the
+    size of a product catalogue.  ``N`` is one scalar aggregate.
+    """
+    if not 0.0 < eps < phi <= 1.0:
+        raise ValueError("need 0 < eps < phi <= 1")
+    counts = count_by_product(product_requests(_log(spark, data_dir)))
+    total = counts.agg(F.sum("request_count")).first()[0] or 0
+    return counts.where(F.col("request_count") >= F.lit(phi * total)).select(
+        *PRODUCT_KEY, F.col("request_count").alias("est_count")
+    )
+
+
+APPROX_TOP_PRODUCTS_SQL = f"""WITH {PRODUCTS},
+counts AS (SELECT product_id, product_category, count(*) AS request_count FROM products GROUP BY 1, 2)
+SELECT product_id, product_category, request_count AS est_count FROM counts
+WHERE request_count >= 0.01 * (SELECT count(*) FROM products)"""

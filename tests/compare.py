@@ -23,6 +23,18 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     return df
 
 
+def _plain(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, (str, bytes, int, float, bool)):
+        return v
+    return str(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -32,8 +44,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]").astype(str).where(out[c].notna(), None)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
-            out[c] = out[c].map(lambda v: str(v) if v is not None and not isinstance(v, (str, bytes)) else v)
+            out[c] = s.map(_plain)
     return out
 
 
