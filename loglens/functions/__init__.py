@@ -2,6 +2,9 @@
 
 from loglens.functions.columns import (
     access_fields,
+    fields_from_groups,
+    group_time,
+    line_groups,
     decode_utf8,
     floor_time,
     http11_status,
@@ -30,6 +33,9 @@ __all__ = [
     "LOG_TOPIC",
     "PRODUCT_URL_PATTERN",
     "access_fields",
+    "fields_from_groups",
+    "group_time",
+    "line_groups",
     "decode_utf8",
     "floor_time",
     "http11_status",

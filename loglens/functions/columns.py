@@ -47,41 +47,67 @@ def is_utf8(payload: Column | str) -> Column:
     return F.is_valid_utf8(col_of(payload).cast("string"))
 
 
-def access_fields(line: Column | str) -> Column:
-    """Parse one access-log line into a struct of typed fields.
-
-    A single regex pass rewrites a matching line into its groups; a line that
-    does not match comes back unchanged, which is how a match is detected (a
-    rewritten line is always at least four characters shorter).  Fields of a
-    non-matching line are NULL.  ``ts`` is the written instant, NULL for an
-    impossible date; ``is_valid`` is true when the line matches and ``ts``
-    parses.
+def line_groups(line: Column | str) -> Column:
+    """The access-line pattern's groups as an array, or NULL when the line does not match.
+
+    A single regex pass rewrites a matching line into its groups, the
+    space-free ones first and the bracketed time (which may hold spaces)
+    last; a line that does not match comes back unchanged, which is how a
+    match is detected (a rewritten line is always at least four characters
+    shorter).
     """
     v = col_of(line)
     rewritten = F.regexp_replace(v, F.lit(UNIX_LINES + ACCESS_LINE_PATTERN), F.lit(_FIELDS_IN_ONE_PASS))
-    matched = F.coalesce(rewritten != v, F.lit(False))
-    parts = F.split(rewritten, " ", 9)
+    return F.when(rewritten != v, F.split(rewritten, " ", 9))
+
+
+def group_time(groups: Column | str) -> Column:
+    """The instant written in a line's time group, NULL for an impossible date."""
+    return F.try_to_timestamp(F.try_element_at(col_of(groups), F.lit(9)), F.lit(LOG_TIME_FORMAT))
+
+
+def fields_from_groups(groups: Column | str, ts: Column | str) -> dict[str, Column]:
+    """Typed request fields by name, from ``line_groups`` and ``group_time`` columns.
+
+    ``ident``, ``auth_user`` and size '-' become NULL; a size too large for
+    BIGINT is NULL.  ``is_valid`` is true when the line matched and its time
+    parsed.
+    """
+    g, t = col_of(groups), col_of(ts)
 
     def part(i: int) -> Column:
-        return F.when(matched, F.try_element_at(parts, F.lit(i)))
+        return F.try_element_at(g, F.lit(i))
 
     def dash_null(c: Column) -> Column:
         return F.when(c != "-", c)
 
-    ts = F.try_to_timestamp(part(9), F.lit(LOG_TIME_FORMAT))
-    return F.struct(
-        part(1).alias("client_ip"),
-        dash_null(part(2)).alias("ident"),
-        dash_null(part(3)).alias("auth_user"),
-        ts.alias("ts"),
-        part(4).alias("method"),
-        part(5).alias("url"),
-        part(6).alias("protocol"),
-        part(7).cast("int").alias("status"),
-        part(8).try_cast("bigint").alias("size_bytes"),
-        (matched & ts.isNotNull()).alias("is_valid"),
-        matched.alias("matched"),
-    )
+    return {
+        "client_ip": part(1),
+        "ident": dash_null(part(2)),
+        "auth_user": dash_null(part(3)),
+        "ts": t,
+        "method": part(4),
+        "url": part(5),
+        "protocol": part(6),
+        "status": part(7).cast("int"),
+        "size_bytes": part(8).try_cast("bigint"),
+        "is_valid": t.isNotNull(),
+        "matched": g.isNotNull(),
+    }
+
+
+def access_fields(line: Column | str) -> Column:
+    """Parse one access-log line into a struct of typed fields.
+
+    Fields: ``client_ip, ident, auth_user, ts, method, url, protocol, status,
+    size_bytes, is_valid, matched``; all NULL when the line does not match the
+    access-line pattern, ``ts`` NULL for an impossible date.  For whole
+    tables use ``loglens.operators.parsing.parse_access_log``, which stages
+    the regex result in its own column so it runs once per row.
+    """
+    groups = line_groups(line)
+    fields = fields_from_groups(groups, group_time(groups))
+    return F.struct(*[c.alias(name) for name, c in fields.items()])
 
 
 def product_match(line: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.columns import access_fields, strip_cr, utc_log_time
+from loglens.functions.columns import fields_from_groups, group_time, line_groups, strip_cr, utc_log_time
 
 REQUEST_FIELDS = [
     "client_ip",
@@ -25,6 +25,19 @@ def clean_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn(value, strip_cr(value))
 
 
+def _staged(lines: DataFrame, value: str) -> tuple[DataFrame, list[str]]:
+    """Lines with the pattern groups and the time in their own columns.
+
+    Staging them as columns makes every field read the same regex result, so
+    the pattern runs once per row whatever the optimizer does with the
+    projections above.
+    """
+    cleaned = strip_cr(value)
+    others = [c for c in lines.columns if c != value]
+    staged = lines.select(*others, cleaned.alias(value), line_groups(cleaned).alias("_groups"))
+    return staged.select("*", group_time("_groups").alias("_ts")), others
+
+
 def parse_access_log(lines: DataFrame, value: str = "value", keep_match: bool = False) -> DataFrame:
     """Parse every line; no line fails.
 
@@ -34,22 +47,30 @@ def parse_access_log(lines: DataFrame, value: str = "value", keep_match: bool =
     it matches and its time parses.  With ``keep_match`` the raw pattern match
     flag is kept as ``matched`` (used to tell a bad time from a bad line).
     """
-    cleaned = strip_cr(value)
-    others = [c for c in lines.columns if c != value]
-    parsed = lines.select(*others, access_fields(cleaned).alias("_req"), cleaned.alias(value))
-    extra = [F.col("_req.matched").alias("matched")] if keep_match else []
-    return parsed.select(
+    staged, others = _staged(lines, value)
+    fields = fields_from_groups("_groups", "_ts")
+    return staged.select(
         *others,
-        *[F.col(f"_req.{f}").alias(f) for f in REQUEST_FIELDS],
+        *[fields[f].alias(f) for f in REQUEST_FIELDS],
         value,
-        F.col("_req.is_valid").alias("is_valid"),
-        *extra,
+        fields["is_valid"].alias("is_valid"),
+        *([fields["matched"].alias("matched")] if keep_match else []),
     )
 
 
 def valid_requests(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Parsed requests of the lines that are valid (pattern matches, time parses)."""
-    return parse_access_log(lines, value).where(F.col("is_valid"))
+    """Parsed requests of the valid lines only (pattern matches, time parses).
+
+    Invalid lines are dropped by a generator (``inline`` of a zero- or
+    one-element array) rather than a filter: a filter on validity would be
+    pushed below the projection by the optimizer and make Spark run the line
+    pattern twice per row.  Same columns as ``parse_access_log``.
+    """
+    staged, others = _staged(lines, value)
+    fields = fields_from_groups("_groups", "_ts")
+    request = F.struct(*[fields[f].alias(f) for f in REQUEST_FIELDS])
+    kept = F.when(F.col("_ts").isNotNull(), F.array(request))
+    return staged.select(*others, F.inline(kept), value, F.lit(True).alias("is_valid"))
 
 
 def invalid_reason(value: str = "value") -> F.Column:

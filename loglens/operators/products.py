@@ -26,8 +26,18 @@ def with_product(lines: DataFrame, line: str = "value", with_path: bool = False)
 
 
 def product_requests(lines: DataFrame, line: str = "value", with_path: bool = False) -> DataFrame:
-    """Lines that name a product, whatever their method, status or validity."""
-    return with_product(lines, line, with_path).where(F.col("product_id").isNotNull())
+    """Lines that name a product, whatever their method, status or validity.
+
+    Lines without a product are dropped by a generator over the staged match
+    rather than a filter, which the optimizer would push below the
+    projection and so run the product pattern twice per row.
+    """
+    staged = lines.select("*", product_match(strip_cr(line)).alias("_product"))
+    fields = [product_id("_product").alias("product_id"), product_category("_product").alias("product_category")]
+    if with_path:
+        fields.append(product_path("_product").alias("product_path"))
+    kept = F.when(F.col("_product").isNotNull(), F.array(F.struct(*fields)))
+    return staged.select(*lines.columns, F.inline(kept))
 
 
 def product_request_counts(requests: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from loglens.operators.batching import (
     error_counts_by_batch as count_batch_errors,
     with_http11_status,
 )
-from loglens.operators.parsing import parse_access_log
+from loglens.operators.parsing import valid_requests
 from loglens.operators.timeseries import ewma_by_code, window_grid_counts
 from loglens.plans._sql import LINES, PARSED, window_start
 from loglens.sources.tables import read_table
@@ -48,7 +48,7 @@ SELECT file_path, line_no, status FROM s WHERE status IN (SELECT error_code FROM
 
 def error_counts_by_window(spark: SparkSession, data_dir: str, duration: str = "5 minutes") -> DataFrame:
     """Watched errors per event-time window and code; no row for a zero."""
-    requests = parse_access_log(_lines(spark, data_dir))
+    requests = valid_requests(_lines(spark, data_dir))
     counts = window_rule_counts(requests, _rules(spark, data_dir), duration)
     return counts.where(F.col("error_count") > 0).select("window_start", "window_end", "error_code", "error_count")
 
@@ -63,7 +63,7 @@ def window_error_alerts(
     spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, duration: str = "5 minutes"
 ) -> DataFrame:
     """Threshold alerts for every event-time window of the log, the last one included."""
-    requests = parse_access_log(_lines(spark, data_dir))
+    requests = valid_requests(_lines(spark, data_dir))
     return window_alerts(requests, _rules(spark, data_dir), duration, as_of)
 
 
@@ -86,7 +86,7 @@ FROM alerts"""
 
 def window_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, critical and warning window alerts of the whole log; one row."""
-    requests = parse_access_log(_lines(spark, data_dir))
+    requests = valid_requests(_lines(spark, data_dir))
     counts = window_rule_counts(requests, _rules(spark, data_dir), "5 minutes")
     alerts = counts.where(F.col("error_count") >= F.col("threshold"))
     return alerts.agg(
@@ -109,7 +109,7 @@ def error_ewma_baseline(spark: SparkSession, data_dir: str, alpha: float = 0.3)
     ``alpha`` of the way to each new count; ``prior_baseline`` is the value
     before the window.
     """
-    requests = parse_access_log(_lines(spark, data_dir))
+    requests = valid_requests(_lines(spark, data_dir))
     grid = window_grid_counts(requests, _rules(spark, data_dir), 300)
     return ewma_by_code(grid, alpha)
 

@@ -18,8 +18,8 @@ from loglens.functions.columns import product_category, product_id, product_matc
 from loglens.functions.patterns import LOG_TOPIC
 from loglens.operators.alerts import alert_summary, load_rules, threshold_alerts
 from loglens.operators.batching import assign_batches, batch_rule_counts, with_http11_status
-from loglens.operators.parsing import format_access_log, parse_access_log
-from loglens.operators.products import PRODUCT_KEY, product_report, top_products
+from loglens.operators.parsing import format_access_log, parse_access_log, valid_requests
+from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
 from loglens.plans._sql import PARSED, PRODUCTS, utc
 from loglens.sources.schemas import ALERT_COLUMNS, ALERT_HISTORY, PARSED_LOG, TOP_PRODUCTS_REPORT
 from loglens.sources.sinks import append_alerts, kafka_payload, overwrite_partitions, publish_log_lines, read_results, write_snapshot
@@ -219,7 +219,7 @@ def backfill_parsed_days(
     for the range.
     """
     target = target or run_dir(spark, "parsed-logs") + "/requests"
-    parsed = parse_access_log(read_table(spark, data_dir, "log_lines")).where(F.col("is_valid"))
+    parsed = valid_requests(read_table(spark, data_dir, "log_lines"))
     dated = parsed.select(*PARSED_LOG.fieldNames(), utc_date("ts").alias("event_date"))
     in_range = F.lit(True)
     if start_date is not None:
@@ -246,13 +246,8 @@ def daily_product_counts_upsert(
     rerun is idempotent.  Returns the whole table.
     """
     target = target or run_dir(spark, "daily-product-counts")
-    parsed = parse_access_log(read_table(spark, data_dir, "log_lines")).where(F.col("is_valid"))
-    m = product_match("value")
-    keyed = parsed.select(
-        utc_date("ts").alias("request_date"),
-        product_id(m).alias("product_id"),
-        product_category(m).alias("product_category"),
-    ).where(F.col("product_id").isNotNull())
+    requests = product_requests(valid_requests(read_table(spark, data_dir, "log_lines")))
+    keyed = requests.select(utc_date("ts").alias("request_date"), *PRODUCT_KEY)
     if day is not None:
         keyed = keyed.where(F.col("request_date") == F.lit(str(day)).cast("date"))
     counts = keyed.groupBy("request_date", *PRODUCT_KEY).agg(F.count(F.lit(1)).alias("request_count"))
@@ -270,7 +265,7 @@ FROM valid WHERE regexp_matches(value, '/products/([^/?]+)(?:/[^?]+)?[?]id=([0-9
 
 def log_messages(lines: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
     """Valid lines re-rendered in Common Log Format (UTC) as keyless UTF-8 topic messages."""
-    requests = parse_access_log(lines).where(F.col("is_valid"))
+    requests = valid_requests(lines)
     return kafka_payload(format_access_log(requests, "line"), "line", topic)
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from loglens.operators.alerts import load_rules
 from loglens.operators.models import CLIENT_FEATURES, client_features, cluster_clients, hourly_thresholds, one_step_forecast
-from loglens.operators.parsing import parse_access_log, valid_requests
+from loglens.operators.parsing import valid_requests
 from loglens.operators.timeseries import ewma_by_code, window_grid_counts
 from loglens.sources.tables import read_table
 
 
 def _series(spark: SparkSession, data_dir: str):
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
-    requests = parse_access_log(read_table(spark, data_dir, "log_lines"))
+    requests = valid_requests(read_table(spark, data_dir, "log_lines"))
     return window_grid_counts(requests, rules, 300), rules
 
 

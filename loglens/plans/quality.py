@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import product_match
-from loglens.operators.parsing import invalid_reason, parse_access_log
+from loglens.operators.parsing import invalid_reason, parse_access_log, valid_requests
 from loglens.operators.quality import prior_max_in_file, repeated_adjacent_lines as repeated_lines
 from loglens.operators.traffic import interval_seconds
 from loglens.plans._sql import LINES, PARSED, utc
@@ -66,7 +66,7 @@ WHERE c.value <> '' AND EXISTS (SELECT 1 FROM lines p WHERE p.file_path = c.file
 def late_lines(spark: SparkSession, data_dir: str, lateness: str = "1 minute") -> DataFrame:
     """Valid lines whose time trails the latest earlier line of the same file by more than ``lateness``."""
     limit = interval_seconds(lateness)
-    valid = parse_access_log(_lines(spark, data_dir)).where(F.col("is_valid")).select("file_path", "line_no", "ts")
+    valid = valid_requests(_lines(spark, data_dir)).select("file_path", "line_no", "ts")
     with_prior = prior_max_in_file(valid)
     lag_us = F.unix_micros("prior_max") - F.unix_micros("ts")
     return with_prior.where(lag_us > F.lit(limit * 1_000_000)).select(

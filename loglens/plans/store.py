@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import utc_date
 from loglens.operators.alerts import alert_summary, latest_alerts as order_latest, load_rules, window_alerts
-from loglens.operators.parsing import parse_access_log
+from loglens.operators.parsing import valid_requests
 from loglens.operators.store import (
     alert_episodes as episodes_of,
     distinct_alerts,
@@ -100,7 +100,7 @@ DEDUPE_ALERT_HISTORY_SQL = f"SELECT DISTINCT {_HISTORY_OUT} FROM alert_history"
 
 
 def _computed_window_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime | None) -> DataFrame:
-    requests = parse_access_log(read_table(spark, data_dir, "log_lines"))
+    requests = valid_requests(read_table(spark, data_dir, "log_lines"))
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
     return window_alerts(requests, rules, "5 minutes", as_of)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import is_utf8, seconds_between
-from loglens.operators.parsing import parse_access_log
+from loglens.operators.parsing import valid_requests
 from loglens.plans._sql import utc
 from loglens.sources.tables import read_table
 from loglens.sources.topic import with_topic_line
@@ -87,7 +87,7 @@ def topic_event_lag(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
     come from a bounded quantile summary per partition.
     """
     lines = with_topic_line(_records(spark, data_dir))
-    parsed = parse_access_log(lines.select("partition", "timestamp", "line"), value="line").where(F.col("is_valid"))
+    parsed = valid_requests(lines.select("partition", "timestamp", "line"), value="line")
     lag = parsed.select("partition", seconds_between(F.col("timestamp"), F.col("ts")).alias("lag_s"))
     agg = lag.groupBy("partition").agg(
         F.count(F.lit(1)).alias("record_count"),
