@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.columns import utc_date
+from loglens.operators.numbering import number_in_order
 from loglens.sources.schemas import ALERT_COLUMNS
 
 # Upper bound on the rule table; rules are compiled into the query plan.
@@ -153,9 +155,9 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
     """Alerts newest first, numbered by ``position``.
 
     Order: detected_at, window_start and batch_number descending (NULL batch
-    numbers last), then error_code and the remaining columns ascending.  A
-    global order is a range-partitioned sort across the cluster; numbering the
-    sorted rows uses ``zip``-style per-partition offsets.
+    numbers last), then error_code and the remaining columns ascending.  Rows
+    are numbered per UTC day of ``detected_at`` (a day of alerts per task) and
+    offset by the days after it.
     """
     order = [
         F.col("detected_at").desc(),
@@ -169,6 +171,5 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
         F.col("severity").asc(),
         F.col("data_source").asc(),
     ]
-    from loglens.operators.numbering import number_in_order
-
-    return number_in_order(alerts, order, "position").select("position", *ALERT_COLUMNS, "data_source")
+    numbered = number_in_order(alerts, order, "position", [utc_date("detected_at")], ["desc"])
+    return numbered.select("position", *ALERT_COLUMNS, "data_source")

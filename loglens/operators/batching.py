@@ -15,15 +15,24 @@ from loglens.operators.alerts import Rule, code_count_columns, explode_rule_coun
 from loglens.operators.numbering import number_in_order
 
 
-def assign_batches(lines: DataFrame, size: int = 10) -> DataFrame:
+# Lines per numbering block: the most one task numbers at a time.
+LINES_PER_BLOCK = 1 << 20
+
+
+def assign_batches(lines: DataFrame, size: int = 10, block_lines: int = LINES_PER_BLOCK) -> DataFrame:
     """Number lines in file order (``line_index``) and add ``batch_number``.
 
     ``batch_number = (line_index - 1) div size + 1``; every batch but the last
-    holds exactly ``size`` lines.
+    holds exactly ``size`` lines.  Lines are numbered in blocks of
+    ``block_lines`` line numbers per file, so one huge file is spread over
+    many tasks.
     """
     if size < 1:
         raise ValueError("batch size must be at least 1")
-    numbered = number_in_order(lines, [F.col("file_path").asc(), F.col("line_no").asc()], "line_index")
+    block = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
+    numbered = number_in_order(
+        lines, [F.col("file_path").asc(), F.col("line_no").asc()], "line_index", [F.col("file_path"), block]
+    )
     batch = F.floor((F.col("line_index") - 1) / F.lit(size)).cast("long") + 1
     return numbered.withColumn("batch_number", batch)
 

@@ -98,8 +98,18 @@ def client_features(requests: DataFrame) -> DataFrame:
 
 
 def cluster_clients(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Assign each client to one of ``k`` behaviour clusters (k-means on standardised features)."""
-    assembled = VectorAssembler(inputCols=CLIENT_FEATURES, outputCol="_raw").transform(features)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=30).fit(scaled)
+    """Assign each client to one of ``k`` behaviour clusters (k-means on standardised features).
+
+    k-means passes over its input once per iteration, so the per-client
+    feature table (one row per client, far smaller than the log) is written
+    once with ``checkpoint()`` into the shared checkpoint folder; the fits and
+    the final assignment read it instead of re-reading the log.
+    """
+    from loglens.sources.workspace import checkpoint_root
+
+    checkpoint_root(features.sparkSession)
+    assembled = VectorAssembler(inputCols=CLIENT_FEATURES, outputCol="_raw").transform(features).checkpoint(eager=True)
+    scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled)
+    scaled = scaler.transform(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=20).fit(scaled)
     return model.transform(scaled).drop("_raw", "_features")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import product_category, product_id, product_match, utc_date
 from loglens.functions.patterns import LOG_TOPIC
-from loglens.operators.alerts import alert_summary, load_rules, threshold_alerts
-from loglens.operators.batching import assign_batches, batch_rule_counts, with_http11_status
+from loglens.operators.alerts import alert_summary, code_count_columns, explode_rule_counts, load_rules, threshold_alerts
+from loglens.operators.batching import assign_batches, with_http11_status
 from loglens.operators.parsing import format_access_log, parse_access_log, valid_requests
 from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
 from loglens.plans._sql import PARSED, PRODUCTS, utc
@@ -101,16 +101,25 @@ def run_batch_error_alerts(
 ) -> dict[str, object]:
     """Cut ``lines`` into batches of ``size`` in file order, alert per batch, append to the store.
 
-    ``lines`` needs ``file_path``, ``line_no`` and ``value``.  Per-batch
-    counts are computed once and checkpointed (one row per batch and rule),
-    then feed both the alerts and the batch report.  With ``reset`` the store
-    is cleared before the new alerts are written.  Returns the number of
-    batches, of batches with watched errors, and the store's totals.
+    ``lines`` needs ``file_path``, ``line_no`` and ``value``.  The batch report
+    (number of batches, and of batches holding a watched error) is observed
+    in the same pass that writes the alerts.  With ``reset`` the store is
+    cleared before the new alerts are written.  Returns the batch report and
+    the store's totals.
     """
     as_of = (as_of or _utc_now()).astimezone(dt.timezone.utc)
+    codes = [r.error_code for r in rules]
     batched = assign_batches(with_http11_status(lines).select("file_path", "line_no", "status"), size)
-    counts = batch_rule_counts(batched, rules).checkpoint(eager=True)
-    stamped = counts.select(
+    per_batch = batched.groupBy("batch_number").agg(
+        (F.count_if(F.col("status").isin(codes)) > 0).alias("has_errors"), *code_count_columns(rules)
+    )
+    seen = Observation("batch_report")
+    observed = per_batch.observe(
+        seen,
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if("has_errors").alias("batches_with_errors"),
+    )
+    stamped = explode_rule_counts(observed, rules, ["batch_number"]).select(
         "*",
         F.lit(as_of.replace(second=0, microsecond=0)).alias("window_start"),
         F.lit(as_of).alias("window_end"),
@@ -118,12 +127,11 @@ def run_batch_error_alerts(
     alerts = threshold_alerts(stamped, as_of, F.col("batch_number"))
     append_alerts(alerts.withColumn("data_source", F.lit(data_source)), target, reset=reset)
 
-    batches = counts.groupBy("batch_number").agg(F.max(F.col("error_count") > 0).alias("has_errors"))
-    report = batches.agg(F.count(F.lit(1)).alias("batches"), F.count_if("has_errors").alias("batches_with_errors")).first()
+    report = seen.get
     totals = alert_summary(read_results(lines.sparkSession, target, ALERT_HISTORY)).first()
     summary = {
-        "batches": int(report["batches"]),
-        "batches_with_errors": int(report["batches_with_errors"]),
+        "batches": int(report.get("batches", 0)),
+        "batches_with_errors": int(report.get("batches_with_errors", 0)),
         "total_alerts": int(totals["total_alerts"]),
         "critical_alerts": int(totals["critical_alerts"]),
         "warning_alerts": int(totals["warning_alerts"]),
@@ -175,16 +183,21 @@ def run_parse_logs(lines: DataFrame, table: str, quarantine: str) -> tuple[DataF
 
     Valid rows go to ``table``, partitioned by ``event_date`` (UTC date of
     ``ts``); invalid rows keep ``file_path``, ``line_no`` and ``value`` in
-    ``quarantine``.  The parse is persisted for the two writes and the counts,
-    then released; lost blocks are recomputed from the scan.
+    ``quarantine``.  The parse is persisted for the two writes (the counts
+    are observed during the first), then released; lost blocks are
+    recomputed from the scan.
     """
     parsed = parse_access_log(lines).persist()
     try:
-        valid = parsed.where(F.col("is_valid")).select(*PARSED_LOG.fieldNames(), utc_date("ts").alias("event_date"))
+        seen = Observation("parse_report")
+        observed = parsed.observe(
+            seen, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
+        )
+        valid = observed.where(F.col("is_valid")).select(*PARSED_LOG.fieldNames(), utc_date("ts").alias("event_date"))
         valid.write.mode("overwrite").partitionBy("event_date").parquet(table)
         parsed.where(~F.col("is_valid")).select("file_path", "line_no", "value").write.mode("overwrite").parquet(quarantine)
-        row = parsed.agg(F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")).first()
-        counts = {"valid_lines": int(row["valid"]), "invalid_lines": int(row["invalid"])}
+        report = seen.get
+        counts = {"valid_lines": int(report.get("valid", 0)), "invalid_lines": int(report.get("invalid", 0))}
     finally:
         parsed.unpersist()
     log.info("parsed logs: %s", counts)

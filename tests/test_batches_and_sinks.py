@@ -50,10 +50,11 @@ def test_count_batches_raise_inclusive_thresholds(spark, texts, size, expected):
 
 
 def test_batches_follow_file_order_across_files_and_splits(spark):
-    # Two files of 13 and 8 lines, shuffled over many partitions: numbering must follow (path, line).
+    # Two files of 13 and 8 lines in blocks of 4 line numbers, shuffled over many partitions:
+    # numbering must follow (path, line).
     rows = [("b", i, "x") for i in range(1, 9)] + [("a", i, "x") for i in range(1, 14)]
     df = spark.createDataFrame(rows, "file_path string, line_no long, value string").repartition(7)
-    got = sorted((r.file_path, r.line_no, r.line_index, r.batch_number) for r in assign_batches(df, 5).collect())
+    got = sorted((r.file_path, r.line_no, r.line_index, r.batch_number) for r in assign_batches(df, 5, block_lines=4).collect())
     expected_order = sorted((p, n) for p, n, _ in rows)
     assert [(p, n) for p, n, _, _ in got] == expected_order
     assert [i for _, _, i, _ in got] == list(range(1, 22))
