@@ -13,9 +13,7 @@ LINES = r"""lines AS (
 )"""
 
 # Every line parsed; fields NULL unless the access-line pattern matches.
-PARSED = (
-    LINES
-    + r""",
+PARSE_STEPS = r""",
 groups AS (
   SELECT *, regexp_matches(value, '^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^\s"]+)" ([0-9]{3}) ([0-9]+|-)(?: .*)?$') AS matched,
          regexp_extract(value, '^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^\s"]+)" ([0-9]{3}) ([0-9]+|-)(?: .*)?$',
@@ -39,7 +37,19 @@ parsed AS (
 valid AS (
   SELECT * FROM parsed WHERE ts IS NOT NULL
 )"""
-)
+
+PARSED = LINES + PARSE_STEPS
+
+# Topic records as lines: UTF-8 payloads decoded (undecodable ones become NULL,
+# which parse as invalid), one trailing CR dropped; partition and offset stand
+# in for the file and line number.
+TOPIC_LINES = r"""lines AS (
+  SELECT CAST("partition" AS VARCHAR) AS file_path, "offset" AS line_no,
+         regexp_replace(try(decode(value)), '\r$', '') AS value
+  FROM topic_records
+)"""
+
+TOPIC_PARSED = TOPIC_LINES + PARSE_STEPS
 
 # Product requests: first product URL anywhere in the line.
 PRODUCTS = (
