@@ -20,6 +20,7 @@ AS_OF = dt.datetime(2024, 3, 7, 0, 0, 30, tzinfo=dt.timezone.utc)
 RULES = list(DEFAULT_RULES)
 
 
+# Log lines and alerts in these tests are made up for the test.
 def line(status: int, second: int = 0) -> str:
     return f'10.0.0.1 - - [05/Mar/2024:12:00:{second:02d} +0000] "GET /x HTTP/1.1" {status} 10'
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import floor_time, http11_status, product_category, product_id, product_match, product_path, strip_cr, utc_date
 from loglens.operators.parsing import format_access_log, invalid_reason, parse_access_log
 
+# Log lines in these tests are made up for the test; addresses are private or documentation ranges.
 BASE = '10.9.0.1 - - [05/Mar/2024:12:00:00 +0000] "GET {url} HTTP/1.1" 200 10'
 
 # (line, product_id, product_category, detector status, matches the access-line pattern)
