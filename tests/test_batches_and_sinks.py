@@ -102,10 +102,10 @@ def test_partition_overwrite_keeps_other_partitions(spark):
 def test_top_products_from_raw_text_files(spark):
     folder = tempfile.mkdtemp(prefix="logs-")
     texts = [
-        '1.1.1.1 - - [05/Mar/2024:12:00:00 +0000] "GET /products/soap?id=7 HTTP/1.1" 200 1',
+        '192.0.2.1 - - [05/Mar/2024:12:00:00 +0000] "GET /products/soap?id=7 HTTP/1.1" 200 1',
         "",
-        '1.1.1.1 - - [05/Mar/2024:12:00:01 +0000] "GET /products/bath/salt?id=2 HTTP/1.1" 404 1',
-        '1.1.1.1 - - [05/Mar/2024:12:00:02 +0000] "GET /products/soap?id=7 HTTP/1.1" 200 1',
+        '192.0.2.1 - - [05/Mar/2024:12:00:01 +0000] "GET /products/bath/salt?id=2 HTTP/1.1" 404 1',
+        '192.0.2.1 - - [05/Mar/2024:12:00:02 +0000] "GET /products/soap?id=7 HTTP/1.1" 200 1',
     ]
     with open(os.path.join(folder, "access.log"), "w") as fh:
         fh.write("\n".join(texts) + "\n")

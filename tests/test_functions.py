@@ -81,7 +81,7 @@ def test_parsed_fields_and_nulls(spark):
     ],
 )
 def test_time_parsing(spark, time_text, expected):
-    line = f'1.2.3.4 - - [{time_text}] "GET / HTTP/1.1" 200 1'
+    line = f'192.0.2.4 - - [{time_text}] "GET / HTTP/1.1" 200 1'
     row = parse_access_log(spark.createDataFrame([(line,)], "value string"), keep_match=True).first()
     assert row.ts == expected
     assert row.is_valid is (expected is not None)
@@ -92,9 +92,9 @@ def test_invalid_reasons(spark):
     lines = [
         ("",),
         ("junk",),
-        ('1.2.3.4 - - [31/Feb/2024:12:00:00 +0000] "GET / HTTP/1.1" 200 1',),
-        ('1.2.3.4 - - [01/Feb/2024:12:00:00 +0000] "GET / HTTP/1.1" 200 1\r',),
-        (' 1.2.3.4 - - [01/Feb/2024:12:00:00 +0000] "GET / HTTP/1.1" 200 1',),
+        ('192.0.2.4 - - [31/Feb/2024:12:00:00 +0000] "GET / HTTP/1.1" 200 1',),
+        ('192.0.2.4 - - [01/Feb/2024:12:00:00 +0000] "GET / HTTP/1.1" 200 1\r',),
+        (' 192.0.2.4 - - [01/Feb/2024:12:00:00 +0000] "GET / HTTP/1.1" 200 1',),
     ]
     parsed = parse_access_log(spark.createDataFrame(lines, "value string"), keep_match=True)
     got = [r.reason for r in parsed.select(invalid_reason().alias("reason")).collect()]
