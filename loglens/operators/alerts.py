@@ -126,6 +126,21 @@ def threshold_alerts(
     )
 
 
+def with_detection_time(counts: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Stamp count-batch results with the detection time (UTC).
+
+    Count batches have no event-time bounds, so, as the line-count detector
+    records them, ``window_start`` is the detection time truncated to the
+    minute and ``window_end`` the detection time itself.
+    """
+    at = as_of.astimezone(dt.timezone.utc)
+    return counts.select(
+        "*",
+        F.lit(at.replace(second=0, microsecond=0)).alias("window_start"),
+        F.lit(at).alias("window_end"),
+    )
+
+
 def window_alerts(
     requests: DataFrame,
     rules: list[Rule],

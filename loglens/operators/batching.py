@@ -42,6 +42,11 @@ def with_http11_status(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn("status", http11_status(strip_cr(value)))
 
 
+def error_requests(lines: DataFrame, codes: list[int], value: str = "value") -> DataFrame:
+    """Lines whose detector-read status is one of ``codes``, with that ``status``."""
+    return with_http11_status(lines, value).where(F.col("status").isin(codes))
+
+
 def batch_rule_counts(batched: DataFrame, rules: list[Rule]) -> DataFrame:
     """Per batch, the count of each rule's status, plus the batch's ``line_count``."""
     agg = batched.groupBy("batch_number").agg(F.count(F.lit(1)).alias("line_count"), *code_count_columns(rules))

@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.columns import http11_status, strip_cr
 from loglens.operators.alerts import load_rules, window_alerts, window_rule_counts
 from loglens.operators.batching import (
     assign_batches as number_batches,
     batch_summary as summarise_batches,
     error_counts_by_batch as count_batch_errors,
+    error_requests,
     with_http11_status,
 )
 from loglens.operators.parsing import valid_requests
@@ -37,8 +37,7 @@ def _rules(spark: SparkSession, data_dir: str):
 def error_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line whose detector-read status is a watched code."""
     codes = [r.error_code for r in _rules(spark, data_dir)]
-    status = http11_status(strip_cr("value"))
-    return _lines(spark, data_dir).select("file_path", "line_no", status.alias("status")).where(F.col("status").isin(codes))
+    return error_requests(_lines(spark, data_dir), codes).select("file_path", "line_no", "status")
 
 
 ERROR_REQUEST_LINES_SQL = f"""WITH {LINES},

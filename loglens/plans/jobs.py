@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import product_category, product_id, product_match, utc_date
 from loglens.functions.patterns import LOG_TOPIC
-from loglens.operators.alerts import alert_summary, code_count_columns, explode_rule_counts, load_rules, threshold_alerts
+from loglens.operators.alerts import (
+    alert_summary,
+    code_count_columns,
+    explode_rule_counts,
+    load_rules,
+    threshold_alerts,
+    with_detection_time,
+)
 from loglens.operators.batching import assign_batches, with_http11_status
 from loglens.operators.parsing import format_access_log, parse_access_log, valid_requests
 from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
@@ -119,11 +126,7 @@ def run_batch_error_alerts(
         F.count(F.lit(1)).alias("batches"),
         F.count_if("has_errors").alias("batches_with_errors"),
     )
-    stamped = explode_rule_counts(observed, rules, ["batch_number"]).select(
-        "*",
-        F.lit(as_of.replace(second=0, microsecond=0)).alias("window_start"),
-        F.lit(as_of).alias("window_end"),
-    )
+    stamped = with_detection_time(explode_rule_counts(observed, rules, ["batch_number"]), as_of)
     alerts = threshold_alerts(stamped, as_of, F.col("batch_number"))
     append_alerts(alerts.withColumn("data_source", F.lit(data_source)), target, reset=reset)
 
