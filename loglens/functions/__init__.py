@@ -4,7 +4,9 @@ from loglens.functions.columns import (
     access_fields,
     fields_from_groups,
     group_time,
+    groups_of,
     line_groups,
+    rewrite_line,
     decode_utf8,
     floor_time,
     http11_status,
@@ -35,7 +37,9 @@ __all__ = [
     "access_fields",
     "fields_from_groups",
     "group_time",
+    "groups_of",
     "line_groups",
+    "rewrite_line",
     "decode_utf8",
     "floor_time",
     "http11_status",

@@ -47,18 +47,31 @@ def is_utf8(payload: Column | str) -> Column:
     return F.is_valid_utf8(col_of(payload).cast("string"))
 
 
+def rewrite_line(line: Column | str) -> Column:
+    """One regex pass: a matching line rewritten as its groups, any other line unchanged.
+
+    The space-free groups come first and the bracketed time (which may hold
+    spaces) last.  A rewritten line is always at least four characters
+    shorter than the line, which is how a match is told from no match.
+    """
+    v = col_of(line)
+    return F.regexp_replace(v, F.lit(UNIX_LINES + ACCESS_LINE_PATTERN), F.lit(_FIELDS_IN_ONE_PASS))
+
+
+def groups_of(line: Column | str, rewritten: Column | str) -> Column:
+    """The pattern's groups as an array from ``rewrite_line``'s result, NULL when the line did not match."""
+    r = col_of(rewritten)
+    return F.when(r != col_of(line), F.split(r, " ", 9))
+
+
 def line_groups(line: Column | str) -> Column:
     """The access-line pattern's groups as an array, or NULL when the line does not match.
 
-    A single regex pass rewrites a matching line into its groups, the
-    space-free ones first and the bracketed time (which may hold spaces)
-    last; a line that does not match comes back unchanged, which is how a
-    match is detected (a rewritten line is always at least four characters
-    shorter).
+    As one expression the regex may run twice (Spark does not share work
+    between a CASE condition and its branch); ``parse_access_log`` stages
+    ``rewrite_line`` in a column of its own first.
     """
-    v = col_of(line)
-    rewritten = F.regexp_replace(v, F.lit(UNIX_LINES + ACCESS_LINE_PATTERN), F.lit(_FIELDS_IN_ONE_PASS))
-    return F.when(rewritten != v, F.split(rewritten, " ", 9))
+    return groups_of(line, rewrite_line(line))
 
 
 def group_time(groups: Column | str) -> Column:
@@ -113,7 +126,8 @@ def access_fields(line: Column | str) -> Column:
 def product_match(line: Column | str) -> Column:
     """The first product URL in the line (e.g. ``/products/hair/oil?id=21``), else NULL."""
     m = F.regexp_extract(col_of(line), UNIX_LINES + PRODUCT_URL_PATTERN, 0)
-    return F.when(m != "", m)
+    # nullif evaluates the match once; a CASE on it would run the regex again in its branch.
+    return F.nullif(m, F.lit(""))
 
 
 def product_path(match: Column) -> Column:
@@ -133,8 +147,8 @@ def product_category(match: Column) -> Column:
 
 def http11_status(line: Column | str) -> Column:
     """Status read the way the line-count detector reads it, else NULL."""
-    s = F.regexp_extract(col_of(line), UNIX_LINES + HTTP11_STATUS_PATTERN, 1)
-    return F.when(s != "", s.cast("int"))
+    # An empty match (no status) casts to NULL.
+    return F.regexp_extract(col_of(line), UNIX_LINES + HTTP11_STATUS_PATTERN, 1).try_cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:

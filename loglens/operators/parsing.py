@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.columns import fields_from_groups, group_time, line_groups, strip_cr, utc_log_time
+from loglens.functions.columns import fields_from_groups, group_time, groups_of, rewrite_line, strip_cr, utc_log_time
 
 REQUEST_FIELDS = [
     "client_ip",
@@ -32,9 +32,10 @@ def _staged(lines: DataFrame, value: str) -> tuple[DataFrame, list[str]]:
     the pattern runs once per row whatever the optimizer does with the
     projections above.
     """
-    cleaned = strip_cr(value)
     others = [c for c in lines.columns if c != value]
-    staged = lines.select(*others, cleaned.alias(value), line_groups(cleaned).alias("_groups"))
+    cleaned = lines.select(*others, strip_cr(value).alias(value))
+    rewritten = cleaned.select("*", rewrite_line(value).alias("_rewritten"))
+    staged = rewritten.select(*others, value, groups_of(value, "_rewritten").alias("_groups"))
     return staged.select("*", group_time("_groups").alias("_ts")), others
 
 
