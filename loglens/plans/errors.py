@@ -183,3 +183,53 @@ SELECT batch_number, count(*) AS line_count,
        coalesce(bool_or(status IN (SELECT error_code FROM alert_rules)), false) AS has_errors
 FROM batched GROUP BY 1"""
 )
+
+
+def window_alert_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every five-minute window alert, how the errors spread over the web servers.
+
+    The server is the log folder a file sits in (``logs/<server>/<day>/...``).
+    Many servers with errors point to a shop-wide incident, one server with
+    most of them to a bad host.  Errors are counted per (window, code,
+    server) first, a small table, and the alert windows then summarised;
+    ``top_server`` has the most errors (ties to the smaller name).
+    """
+    rules = _rules(spark, data_dir)
+    codes = [r.error_code for r in rules]
+    thresholds = F.create_map(*[x for r in rules for x in (F.lit(r.error_code), F.lit(r.threshold))])
+    server = F.regexp_extract("file_path", r"([^/]+)/[^/]+/[^/]+$", 1)
+    per_server = (
+        valid_requests(_lines(spark, data_dir))
+        .where(F.col("status").isin(codes))
+        .groupBy(F.window("ts", "5 minutes").start.alias("window_start"), F.col("status").alias("error_code"), server.alias("server"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_window = per_server.groupBy("window_start", "error_code").agg(
+        F.sum("n").cast("long").alias("error_count"),
+        F.count(F.lit(1)).alias("servers_with_errors"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("server"))).alias("_top"),
+    )
+    alerts = per_window.where(F.col("error_count") >= thresholds[F.col("error_code")])
+    return alerts.select(
+        "window_start",
+        F.col("error_code").cast("int").alias("error_code"),
+        "error_count",
+        "servers_with_errors",
+        F.col("_top.server").alias("top_server"),
+        (-F.col("_top.neg_n") / F.col("error_count")).alias("top_server_share"),
+    )
+
+
+WINDOW_ALERT_SERVERS_SQL = f"""WITH {PARSED},
+per_server AS (
+  SELECT {window_start('ts', 300)} AS window_start, status AS error_code,
+         regexp_extract(file_path, '([^/]+)/[^/]+/[^/]+$', 1) AS server, count(*) AS n
+  FROM valid WHERE status IN (SELECT error_code FROM alert_rules) GROUP BY 1, 2, 3
+),
+per_window AS (
+  SELECT window_start, error_code, CAST(sum(n) AS BIGINT) AS error_count, count(*) AS servers_with_errors,
+         arg_min(server, (-n, server)) AS top_server, max(n) AS top_n
+  FROM per_server GROUP BY 1, 2
+)
+SELECT w.window_start, w.error_code, w.error_count, w.servers_with_errors, w.top_server, w.top_n / w.error_count AS top_server_share
+FROM per_window w JOIN alert_rules r ON r.error_code = w.error_code WHERE w.error_count >= r.threshold"""
