@@ -88,3 +88,18 @@ def test_parse_logs_job_writes_both_tables(spark, sf_small):
     assert spark.read.parquet(f"{target}/requests").count() == valid
     assert spark.read.parquet(f"{target}/quarantine").count() == parsed.count() - valid
     assert parse_access_log(read_table(spark, sf_small, "log_lines")).count() == parsed.count()
+
+
+def test_streamed_messages_have_the_topic_layout(spark, sf_small):
+    from loglens.plans.jobs import log_messages
+    from loglens.sources.tables import stream_table
+    from loglens.streaming.runner import run_until_caught_up
+
+    # The Kafka sink needs a broker; the same message stream is checked through a Parquet sink.
+    work = tempfile.mkdtemp(prefix="work-")
+    messages = log_messages(stream_table(spark, sf_small, "log_lines"))
+    writer = messages.writeStream.format("parquet").option("path", f"{work}/out")
+    run_until_caught_up(writer, f"{work}/checkpoint")
+    out = spark.read.parquet(f"{work}/out")
+    assert out.columns == ["key", "value", "topic"]
+    assert out.count() == valid_requests(read_table(spark, sf_small, "log_lines")).count()
