@@ -8,17 +8,38 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import strip_cr
 
 
-def repeated_adjacent_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def repeated_adjacent_lines(lines: DataFrame, value: str = "value", block_lines: int = 1 << 20) -> DataFrame:
     """Lines whose non-empty text equals exactly the line just before them in the same file.
 
-    Written as an equi-join of each line with its predecessor on
-    ``(file_path, line_no, value)``, so the work spreads by line, never by
-    file: a huge file does not land in one task.
+    Lines are compared with their predecessor by a window inside blocks of
+    ``block_lines`` line numbers per file (one shuffle of the log, bounded
+    work per task however large a file is).  The first line of a block is
+    compared with the last line of the block before by a join of those
+    boundary rows only, one pair per block.
     """
     text = strip_cr(value)
-    current = lines.select("file_path", "line_no", text.alias("value")).where(F.col("value") != "")
-    previous = lines.select("file_path", (F.col("line_no") + 1).alias("line_no"), text.alias("value"))
-    return current.join(previous, ["file_path", "line_no", "value"], "left_semi")
+    keyed = lines.select(
+        "file_path",
+        "line_no",
+        text.alias("value"),
+        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long").alias("_blk"),
+    )
+    in_block = Window.partitionBy("file_path", "_blk").orderBy("line_no")
+    paired = keyed.select(
+        "*",
+        F.lag("line_no").over(in_block).alias("_prev_no"),
+        F.lag("value").over(in_block).alias("_prev_value"),
+        F.lead("line_no").over(in_block).alias("_next_no"),
+    )
+    within = paired.where(
+        (F.col("_prev_no") == F.col("line_no") - 1) & (F.col("_prev_value") == F.col("value")) & (F.col("value") != "")
+    )
+    firsts = paired.where(F.col("_prev_no").isNull() & (F.col("value") != ""))
+    lasts = paired.where(F.col("_next_no").isNull()).select(
+        "file_path", (F.col("line_no") + 1).alias("line_no"), "value"
+    )
+    across = firsts.join(lasts, ["file_path", "line_no", "value"], "left_semi")
+    return within.unionByName(across).select("file_path", "line_no", "value")
 
 
 def prior_max_in_file(events: DataFrame, block_lines: int = 1 << 16) -> DataFrame:

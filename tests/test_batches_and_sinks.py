@@ -140,3 +140,15 @@ def test_windows_ignore_lines_without_time(spark):
     counts = window_rule_counts(parse_access_log(lines_df(spark, texts)), RULES)
     got = counts.where(F.col("error_count") > 0).collect()
     assert [(r.error_code, r.error_count) for r in got] == [(500, 10)]
+
+
+def test_repeated_lines_across_block_edges(spark):
+    from loglens.operators.quality import repeated_adjacent_lines
+
+    # Made-up lines: repeats inside a block, across block edges (blocks of 3), empty repeats and a gap.
+    texts = ["a", "a", "b", "b", "b", "", "", "c", "d", "d"]
+    rows = [("f", i + 1, t) for i, t in enumerate(texts)] + [("g", 1, "a"), ("g", 3, "a")]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, value string").repartition(5)
+    for block in (3, 1 << 20):
+        got = sorted((r.file_path, r.line_no) for r in repeated_adjacent_lines(df, block_lines=block).collect())
+        assert got == [("f", 2), ("f", 4), ("f", 5), ("f", 10)]
