@@ -24,6 +24,7 @@ from loglens.operators.products import (
 from loglens.functions.columns import utc_date
 from loglens.plans._sql import PARSED, PRODUCTS, utc
 from loglens.sources.tables import read_table
+from loglens.sources.workspace import checkpoint_root
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +163,15 @@ def approx_top_products(spark: SparkSession, data_dir: str, phi: float = 0.01, e
     The counts here are exact (so the bounds hold with no slack): the map-side
     partial aggregate already reduces each split to one row per key, which
     costs less than merging per-split frequency sketches for a key space the
-    size of a product catalogue.  ``N`` is one scalar aggregate.
+    size of a product catalogue.  ``N`` is one scalar aggregate over the
+    checkpointed counts.
     """
     if not 0.0 < eps < phi <= 1.0:
         raise ValueError("need 0 < eps < phi <= 1")
-    counts = count_by_product(product_requests(_log(spark, data_dir)))
+    checkpoint_root(spark)
+    # One pass over the log: the per-key counts (one row per product key) are
+    # written once to the checkpoint folder; the total and the filter read them.
+    counts = count_by_product(product_requests(_log(spark, data_dir))).checkpoint(eager=True)
     total = counts.agg(F.sum("request_count")).first()[0] or 0
     return counts.where(F.col("request_count") >= F.lit(phi * total)).select(
         *PRODUCT_KEY, F.col("request_count").alias("est_count")
