@@ -54,10 +54,6 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return sorted(seen.values(), key=lambda r: r.error_code)
 
 
-def watched_codes(rules: list[Rule]) -> list[int]:
-    return [r.error_code for r in rules]
-
-
 def code_count_columns(rules: list[Rule], status: str = "status") -> list[Column]:
     """One ``count_if(status = code)`` aggregate per rule, named ``_n<code>``."""
     return [F.count_if(F.col(status) == F.lit(r.error_code)).alias(f"_n{r.error_code}") for r in rules]

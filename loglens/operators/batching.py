@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import http11_status, strip_cr
-from loglens.operators.alerts import Rule, code_count_columns, explode_rule_counts
+from loglens.operators.alerts import Rule, code_count_columns
 from loglens.operators.numbering import number_in_order
 
 
@@ -47,10 +47,18 @@ def error_requests(lines: DataFrame, codes: list[int], value: str = "value") ->
     return with_http11_status(lines, value).where(F.col("status").isin(codes))
 
 
-def batch_rule_counts(batched: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per batch, the count of each rule's status, plus the batch's ``line_count``."""
-    agg = batched.groupBy("batch_number").agg(F.count(F.lit(1)).alias("line_count"), *code_count_columns(rules))
-    return explode_rule_counts(agg, rules, ["batch_number", "line_count"])
+def batch_counts(batched: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row per batch: ``line_count``, ``has_errors`` and one count column per rule.
+
+    The rule columns (``_n<code>``) turn into one row per rule with
+    ``explode_rule_counts``.
+    """
+    codes = [r.error_code for r in rules]
+    return batched.groupBy("batch_number").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        (F.count_if(F.col("status").isin(codes)) > 0).alias("has_errors"),
+        *code_count_columns(rules),
+    )
 
 
 def error_counts_by_batch(batched: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -20,11 +20,6 @@ REQUEST_FIELDS = [
 ]
 
 
-def clean_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Drop one trailing carriage return from every line."""
-    return lines.withColumn(value, strip_cr(value))
-
-
 def _staged(lines: DataFrame, value: str) -> tuple[DataFrame, list[str]]:
     """Lines with the pattern groups and the time in their own columns.
 

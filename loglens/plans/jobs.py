@@ -18,13 +18,12 @@ from loglens.functions.columns import product_category, product_id, product_matc
 from loglens.functions.patterns import LOG_TOPIC
 from loglens.operators.alerts import (
     alert_summary,
-    code_count_columns,
     explode_rule_counts,
     load_rules,
     threshold_alerts,
     with_detection_time,
 )
-from loglens.operators.batching import assign_batches, with_http11_status
+from loglens.operators.batching import assign_batches, batch_counts, with_http11_status
 from loglens.operators.parsing import format_access_log, parse_access_log, valid_requests
 from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
 from loglens.plans._sql import PARSED, PRODUCTS, utc
@@ -115,11 +114,8 @@ def run_batch_error_alerts(
     the store's totals.
     """
     as_of = (as_of or _utc_now()).astimezone(dt.timezone.utc)
-    codes = [r.error_code for r in rules]
     batched = assign_batches(with_http11_status(lines).select("file_path", "line_no", "status"), size)
-    per_batch = batched.groupBy("batch_number").agg(
-        (F.count_if(F.col("status").isin(codes)) > 0).alias("has_errors"), *code_count_columns(rules)
-    )
+    per_batch = batch_counts(batched, rules)
     seen = Observation("batch_report")
     observed = per_batch.observe(
         seen,
@@ -268,7 +264,8 @@ def daily_product_counts_upsert(
         keyed = keyed.where(F.col("request_date") == F.lit(str(day)).cast("date"))
     counts = keyed.groupBy("request_date", *PRODUCT_KEY).agg(F.count(F.lit(1)).alias("request_count"))
     overwrite_partitions(counts, target, ["request_date"])
-    return spark.read.parquet(target).select("request_date", *PRODUCT_KEY, "request_count")
+    stored = spark.read.parquet(target)
+    return stored.select(F.col("request_date").cast("date").alias("request_date"), *PRODUCT_KEY, "request_count")
 
 
 DAILY_PRODUCT_COUNTS_UPSERT_SQL = f"""WITH {PARSED}
