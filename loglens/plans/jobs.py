@@ -177,37 +177,50 @@ SELECT r.alert_type, r.error_code, c.n AS error_count, r.threshold, TIMESTAMP '2
 FROM counts c JOIN alert_rules r ON c.status = r.error_code WHERE c.n >= r.threshold"""
 
 
-def run_parse_logs(lines: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, dict[str, int]]:
-    """Parse ``lines`` once and write valid requests and quarantined lines.
-
-    Valid rows go to ``table``, partitioned by ``event_date`` (UTC date of
-    ``ts``); invalid rows keep ``file_path``, ``line_no`` and ``value`` in
-    ``quarantine``.  The parse is persisted for the two writes (the counts
-    are observed during the first), then released; lost blocks are
-    recomputed from the scan.
+def run_parse_logs(lines: DataFrame, target: str) -> dict[str, int]:
+    """Parse ``lines`` in one pass into a request table and a quarantine under ``target``.
+
+    One write, partitioned by a routing column: valid rows land in
+    ``target/kind=requests``, partitioned by ``event_date`` (UTC date of
+    ``ts``), and invalid rows in ``target/kind=quarantine``; each folder reads
+    as a table of its own (``read_parsed_requests`` / ``read_quarantine``).
+    The counts of valid and invalid lines are observed in the same pass, so
+    the log is scanned and parsed once and nothing is cached.
     """
-    parsed = parse_access_log(lines).persist()
-    try:
-        seen = Observation("parse_report")
-        observed = parsed.observe(
-            seen, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
-        )
-        valid = observed.where(F.col("is_valid")).select(*PARSED_LOG.fieldNames(), utc_date("ts").alias("event_date"))
-        valid.write.mode("overwrite").partitionBy("event_date").parquet(table)
-        parsed.where(~F.col("is_valid")).select("file_path", "line_no", "value").write.mode("overwrite").parquet(quarantine)
-        report = seen.get
-        counts = {"valid_lines": int(report.get("valid", 0)), "invalid_lines": int(report.get("invalid", 0))}
-    finally:
-        parsed.unpersist()
+    seen = Observation("parse_report")
+    parsed = parse_access_log(lines).observe(
+        seen, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
+    )
+    routed = parsed.select(
+        *PARSED_LOG.fieldNames(),
+        F.when(F.col("is_valid"), F.lit("requests")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(F.col("is_valid"), utc_date("ts")).alias("event_date"),
+    )
+    routed.write.mode("overwrite").partitionBy("kind", "event_date").parquet(target)
+    report = seen.get
+    counts = {"valid_lines": int(report.get("valid", 0)), "invalid_lines": int(report.get("invalid", 0))}
     log.info("parsed logs: %s", counts)
-    return parsed, counts
+    return counts
+
+
+def read_parsed_requests(spark: SparkSession, target: str) -> DataFrame:
+    """The request table written by ``run_parse_logs`` (valid lines, with ``event_date``)."""
+    return spark.read.parquet(f"{target}/kind=requests").select(
+        *PARSED_LOG.fieldNames(), F.col("event_date").cast("date").alias("event_date")
+    )
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantine written by ``run_parse_logs``: ``file_path``, ``line_no`` and ``value`` of invalid lines."""
+    return spark.read.parquet(f"{target}/kind=quarantine").select("file_path", "line_no", "value")
 
 
 def parse_logs_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse the log into a date-partitioned request table and a quarantine; return every parsed line."""
     target = target or run_dir(spark, "parsed-logs")
-    parsed, _ = run_parse_logs(read_table(spark, data_dir, "log_lines"), f"{target}/requests", f"{target}/quarantine")
-    return parsed
+    lines = read_table(spark, data_dir, "log_lines")
+    run_parse_logs(lines, target)
+    return parse_access_log(lines)
 
 
 PARSE_LOGS_JOB_SQL = f"""WITH {PARSED}

@@ -85,8 +85,14 @@ def test_parse_logs_job_writes_both_tables(spark, sf_small):
     target = tempfile.mkdtemp(prefix="parsed-")
     parsed = jobs.parse_logs_job(spark, sf_small, target=target)
     valid = parsed.where("is_valid").count()
-    assert spark.read.parquet(f"{target}/requests").count() == valid
-    assert spark.read.parquet(f"{target}/quarantine").count() == parsed.count() - valid
+    requests = jobs.read_parsed_requests(spark, target)
+    quarantine = jobs.read_quarantine(spark, target)
+    assert requests.count() == valid
+    assert quarantine.count() == parsed.count() - valid
+    assert quarantine.columns == ["file_path", "line_no", "value"]
+    assert requests.where(F.col("event_date").isNull()).count() == 0
+    counts = jobs.run_parse_logs(read_table(spark, sf_small, "log_lines"), tempfile.mkdtemp(prefix="parsed-"))
+    assert counts == {"valid_lines": valid, "invalid_lines": parsed.count() - valid}
     assert parse_access_log(read_table(spark, sf_small, "log_lines")).count() == parsed.count()
 
 
