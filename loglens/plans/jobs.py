@@ -29,6 +29,7 @@ from loglens.operators.products import PRODUCT_KEY, product_report, product_requ
 from loglens.plans._sql import PARSED, PRODUCTS, utc
 from loglens.sources.schemas import ALERT_COLUMNS, ALERT_HISTORY, PARSED_LOG, TOP_PRODUCTS_REPORT
 from loglens.sources.sinks import append_alerts, kafka_payload, overwrite_partitions, publish_log_lines, read_results, write_snapshot
+from loglens.sources.files import read_log_lines
 from loglens.sources.tables import read_table, table_path
 from loglens.sources.workspace import run_dir
 
@@ -80,11 +81,17 @@ def top_products_job(
     as_of: dt.datetime | None = None,
     data_source: str | None = None,
     target: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Rank the ten most requested products of the log and replace the stored top-products report."""
+    """Rank the ten most requested products of the log and replace the stored top-products report.
+
+    Reads the log table of ``data_dir``, or, with ``log_path``, raw text log
+    files (blank lines included).
+    """
     target = target or run_dir(spark, "top-products")
-    lines = read_table(spark, data_dir, "log_lines")
-    run_top_products(lines, target, data_source or table_path(data_dir, "log_lines"), k, as_of)
+    lines = read_log_lines(spark, log_path) if log_path else read_table(spark, data_dir, "log_lines")
+    source = data_source or log_path or table_path(data_dir, "log_lines")
+    run_top_products(lines, target, source, k, as_of)
     return read_results(spark, target, TOP_PRODUCTS_REPORT)
 
 
@@ -147,16 +154,20 @@ def batch_error_alerts_job(
     reset: bool = False,
     target: str | None = None,
     data_source: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
     """The line-count detector: alerts per batch of ``size`` lines, appended to the alert store.
 
-    Returns this run's alerts as stored.
+    Reads the log table of ``data_dir``, or, with ``log_path``, raw text log
+    files numbered line by line in file order.  Returns this run's alerts as
+    stored.
     """
     as_of = (as_of or _utc_now()).astimezone(dt.timezone.utc)
     target = target or run_dir(spark, "alert-store")
-    source = data_source or table_path(data_dir, "log_lines")
+    source = data_source or log_path or table_path(data_dir, "log_lines")
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
-    run_batch_error_alerts(read_table(spark, data_dir, "log_lines"), rules, target, source, size, as_of, reset)
+    lines = read_log_lines(spark, log_path) if log_path else read_table(spark, data_dir, "log_lines")
+    run_batch_error_alerts(lines, rules, target, source, size, as_of, reset)
     stored = read_results(spark, target, ALERT_HISTORY)
     return stored.where((F.col("data_source") == source) & (F.col("detected_at") == F.lit(as_of))).select(*ALERT_COLUMNS)
 

@@ -152,3 +152,19 @@ def test_repeated_lines_across_block_edges(spark):
     for block in (3, 1 << 20):
         got = sorted((r.file_path, r.line_no) for r in repeated_adjacent_lines(df, block_lines=block).collect())
         assert got == [("f", 2), ("f", 4), ("f", 5), ("f", 10)]
+
+
+def test_jobs_read_raw_log_files(spark, sf_small):
+    from loglens.plans.jobs import batch_error_alerts_job, top_products_job
+
+    tables, logs = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="logs-")
+    os.symlink(os.path.join(sf_small, "alert_rules.parquet"), os.path.join(tables, "alert_rules.parquet"))
+    # Two made-up files: a.log holds ten 500s (one full batch), b.log a product request and a blank line.
+    with open(os.path.join(logs, "a.log"), "w") as fh:
+        fh.write("\n".join(line(500, s) for s in range(10)) + "\n")
+    with open(os.path.join(logs, "b.log"), "w") as fh:
+        fh.write('192.0.2.9 - - [05/Mar/2024:12:00:00 +0000] "GET /products/soap?id=7 HTTP/1.1" 200 1\n\n')
+    alerts = batch_error_alerts_job(spark, tables, as_of=AS_OF, log_path=logs)
+    assert [(r.batch_number, r.error_code, r.error_count) for r in alerts.collect()] == [(1, 500, 10)]
+    top = top_products_job(spark, tables, as_of=AS_OF, log_path=logs)
+    assert [(r.rank, r.product_id, r.request_count, r.data_source) for r in top.collect()] == [(1, "7", 1, logs)]
