@@ -40,6 +40,11 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def _log_lines(spark: SparkSession, data_dir: str, log_path: str | None) -> DataFrame:
+    """The log table of ``data_dir``, or raw text log files under ``log_path`` when given."""
+    return read_log_lines(spark, log_path) if log_path else read_table(spark, data_dir, "log_lines")
+
+
 def run_top_products(
     lines: DataFrame,
     target: str,
@@ -89,7 +94,7 @@ def top_products_job(
     files (blank lines included).
     """
     target = target or run_dir(spark, "top-products")
-    lines = read_log_lines(spark, log_path) if log_path else read_table(spark, data_dir, "log_lines")
+    lines = _log_lines(spark, data_dir, log_path)
     source = data_source or log_path or table_path(data_dir, "log_lines")
     run_top_products(lines, target, source, k, as_of)
     return read_results(spark, target, TOP_PRODUCTS_REPORT)
@@ -166,7 +171,7 @@ def batch_error_alerts_job(
     target = target or run_dir(spark, "alert-store")
     source = data_source or log_path or table_path(data_dir, "log_lines")
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
-    lines = read_log_lines(spark, log_path) if log_path else read_table(spark, data_dir, "log_lines")
+    lines = _log_lines(spark, data_dir, log_path)
     run_batch_error_alerts(lines, rules, target, source, size, as_of, reset)
     stored = read_results(spark, target, ALERT_HISTORY)
     return stored.where((F.col("data_source") == source) & (F.col("detected_at") == F.lit(as_of))).select(*ALERT_COLUMNS)
@@ -226,10 +231,15 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/kind=quarantine").select("file_path", "line_no", "value")
 
 
-def parse_logs_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Parse the log into a date-partitioned request table and a quarantine; return every parsed line."""
+def parse_logs_job(
+    spark: SparkSession, data_dir: str, target: str | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Parse the log into a date-partitioned request table and a quarantine; return every parsed line.
+
+    Reads the log table of ``data_dir``, or raw text log files under ``log_path``.
+    """
     target = target or run_dir(spark, "parsed-logs")
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = _log_lines(spark, data_dir, log_path)
     run_parse_logs(lines, target)
     return parse_access_log(lines)
 
@@ -246,16 +256,18 @@ def backfill_parsed_days(
     start_date: dt.date | str | None = None,
     end_date: dt.date | str | None = None,
     target: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
     """Re-parse the log for the days ``start_date`` to ``end_date`` (inclusive, UTC, open if None).
 
     Only the date partitions in the range are replaced in the request table
     at ``target``; the others stay untouched.  A line counts on the date of
     its own time, wherever it sits in the files.  Returns the rows now stored
-    for the range.
+    for the range.  Reads the log table of ``data_dir``, or raw text log files
+    under ``log_path``.
     """
     target = target or run_dir(spark, "parsed-logs") + "/requests"
-    parsed = valid_requests(read_table(spark, data_dir, "log_lines"))
+    parsed = valid_requests(_log_lines(spark, data_dir, log_path))
     dated = parsed.select(*PARSED_LOG.fieldNames(), utc_date("ts").alias("event_date"))
     in_range = F.lit(True)
     if start_date is not None:
