@@ -12,7 +12,7 @@ from loglens.sources.sinks import (
     write_snapshot,
 )
 from loglens.sources.tables import read_table, stream_table, table_path
-from loglens.sources.topic import read_log_topic, with_topic_line
+from loglens.sources.topic import kafka_source_options, read_log_topic, with_topic_line
 from loglens.sources.workspace import checkpoint_root, run_dir
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "checkpoint_root",
     "kafka_payload",
     "kafka_producer_options",
+    "kafka_source_options",
     "overwrite_partitions",
     "publish_log_lines",
     "read_log_lines",

@@ -109,3 +109,23 @@ def test_streamed_messages_have_the_topic_layout(spark, sf_small):
     out = spark.read.parquet(f"{work}/out")
     assert out.columns == ["key", "value", "topic"]
     assert out.count() == valid_requests(read_table(spark, sf_small, "log_lines")).count()
+
+
+def test_kafka_options():
+    from loglens.sources.sinks import kafka_producer_options
+    from loglens.sources.topic import kafka_source_options
+
+    # Broker address made up for the test.
+    src = kafka_source_options("broker:9092", max_offsets_per_trigger=1000)
+    assert src == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "web-logs",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert kafka_producer_options("broker:9092") == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+    }
