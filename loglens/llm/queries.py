@@ -13,6 +13,8 @@ from loglens.llm.decontaminate import is_contaminated, passage_finder
 from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.quality import quality_scorer
 from loglens.llm.sharding import shard_documents
+from loglens.llm.simhash import near_duplicate_groups
+from loglens.llm.substring_dedup import drop_repeated_passages
 from loglens.sources.tables import table_path
 
 
@@ -67,3 +69,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_scorer(docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the first document of its near-duplicate group."""
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those inside 50-word passages of earlier documents, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    passages = drop_repeated_passages(docs, window=50).select("doc_id", "passages.*")
+    return passages.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
