@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.decontaminate import is_contaminated, passage_finder
 from loglens.llm.line_dedup import drop_repeated_lines
+from loglens.llm.ngram_model import ngram_scorer, perplexity, train_ngram_model
 from loglens.llm.quality import quality_scorer
 from loglens.llm.sharding import shard_documents
 from loglens.llm.simhash import near_duplicate_groups
@@ -82,3 +83,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     passages = drop_repeated_passages(docs, window=50).select("doc_id", "passages.*")
     return passages.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model learned from six folds in seven."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold(F.col("doc_id"), 7) == 2
+    model = train_ngram_model(docs.where(~held_out), order=2)
+    scored = docs.select("doc_id", held_out.alias("held_out"), ngram_scorer(model)("text").alias("s"))
+    return scored.select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score", perplexity(F.col("s")).alias("perplexity")
+    )
