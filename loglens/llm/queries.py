@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from loglens.llm.decontaminate import is_contaminated, passage_finder
 from loglens.llm.line_dedup import drop_repeated_lines
+from loglens.llm.neighbours import nearest_neighbours
 from loglens.llm.ngram_model import ngram_scorer, perplexity, train_ngram_model
 from loglens.llm.quality import quality_scorer
+from loglens.llm.sentencepiece import SPACE, Vocabulary, default_model, piece_decoder, piece_encoder
 from loglens.llm.sharding import shard_documents
 from loglens.llm.simhash import near_duplicate_groups
 from loglens.llm.substring_dedup import drop_repeated_passages
+from loglens.llm.warc import archive_pages
 from loglens.sources.tables import table_path
 
 
@@ -94,3 +97,24 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score", perplexity(F.col("s")).alias("perplexity")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record tells it: payload, digest, and the page it repeats."""
+    return archive_pages(_table(spark, data_dir, "pages"), min_bytes=100)[1]
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives its text back."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = Vocabulary(default_model())
+    encode, decode = piece_encoder(docs, vocabulary), piece_decoder(vocabulary, docs)
+    encoded = docs.select("doc_id", "text", encode(F.col("text")).alias("piece_ids"))
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit(SPACE), F.lit(" "))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), (decode("piece_ids") == text).alias("restored"))
