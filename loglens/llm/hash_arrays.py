@@ -20,6 +20,7 @@ import pandas as pd
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 
+from loglens.llm.storage import stored
 from loglens.sources.workspace import run_dir
 
 FILE_TYPE = "file string, first long, last long"
@@ -98,7 +99,8 @@ def hash_arrays(frame: DataFrame, types: dict[str, str], job: str) -> HashArrays
     Only the files' names and key ranges reach the driver, one row for each.
     """
     folder = run_dir(frame.sparkSession, job)
-    ordered = frame.repartitionByRange("key").sortWithinPartitions("key")
+    # Finding the ranges reads the frame once more, so it is not computed for that.
+    ordered = stored(frame, job).repartitionByRange("key").sortWithinPartitions("key")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield write_arrays(folder, (b.astype({"key": "int64"} | types) for b in batches))

@@ -84,25 +84,24 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = texts.sparkSession
     words = texts.select(F.explode(F.regexp_extract_all(marked(F.col("text")), F.lit(WORD.pattern), F.lit(0))).alias("word"))
     words = words.where(F.char_length("word").between(2, LONGEST)).groupBy(F.xxhash64("word").alias("key")).agg(F.first("word").alias("word"))
-    spans = F.expr(
-        "flatten(transform(sequence(0, char_length(word) - 2), a -> "
-        f"transform(sequence(a + 2, least(a + {vocabulary.longest}, char_length(word))), b -> "
-        "struct(a AS a, b AS b, substring(word, a + 1, b - a) AS piece))))"
-    )
+    # Few bytes, but much work: adaptive execution would put them into too few tasks.
+    words = words.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
+    starts = words.withColumn("a", F.explode(F.expr("sequence(0, char_length(word) - 2)")))
+    spans = starts.withColumn("b", F.explode(F.expr(f"sequence(a + 2, least(a + {vocabulary.longest}, char_length(word)))")))
     # The vocabulary is fixed and small, whatever the corpus.
-    pieces = F.broadcast(spark.createDataFrame(list(vocabulary.rank.items()), "piece string, rank int"))
-    edges = words.select("key", F.inline(spans)).join(pieces, "piece")
-    edge = F.struct(
-        "rank", "b", F.expr("-a").alias("a"), F.expr("shiftleft(1L, a) | shiftleft(1L, b)").alias("ends"), F.expr("shiftleft(shiftleft(1L, b - a - 1) - 1, a + 1)").alias("inside")
+    pieces = F.broadcast(spark.createDataFrame(list(vocabulary.rank.items()), "piece string, rank long"))
+    # One number per edge, which sorts by rank, then by end, then the shortest first.
+    edges = (
+        spans.select("key", "a", "b", F.expr("substring(word, a + 1, b - a)").alias("piece"))
+        .join(pieces, "piece")
+        .select("key", F.expr("shiftleft(rank, 12) + 64 * b + 63 - a").alias("edge"))
     )
-
-    def merge(borders: Column, e: Column) -> Column:
-        between = borders.bitwiseAND(e["inside"])
-        fits = (borders.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(between) == 1)
-        return F.when(fits, borders.bitwiseXOR(between)).otherwise(borders)
-
-    lattice = edges.groupBy("key").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattice.select("key", F.aggregate("edges", F.lit(-1).cast("long"), merge).alias("borders"))
+    # Shifts go by the last six bits of a number, which are b here, and a or 63 - a.
+    e, b = "cast(e AS int)", "cast(shiftright(e, 6) AS int)"
+    inside = f"(shiftleft(1L, {b}) - shiftleft(2L, 63 - {e}))"
+    fits = f"shiftleft(s, {e}) < 0 AND shiftright(s, {b}) & 1 = 1 AND bit_count(s & {inside}) = 1"
+    merge = f"(s, e) -> if({fits}, s & ~{inside}, s)"
+    return edges.groupBy("key").agg(F.expr("collect_list(edge)").alias("edges")).select("key", F.expr(f"aggregate(sort_array(edges), -1L, {merge})").alias("borders"))
 
 
 def _encoded(texts: list[str], vocabulary: Vocabulary, borders: HashArrays, known: dict[str, list[int]]) -> list[np.ndarray]:
