@@ -24,7 +24,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # White space is never part of a word, so these stand for the ends of a text.
 START, END = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")
 
-SLICE = 1000  # texts hashed at a time
+SLICE, SUMMED = 500, 2_000_000  # texts hashed, and n-grams summed at a time before the shuffle
 OUT_TYPE = "kind string, bucket int, width int, data binary, file string, first long, last long, tally array<long>"
 
 
@@ -64,15 +64,18 @@ def _keys(grams: np.ndarray) -> np.ndarray:
     return ((grams[0] & top) | (_mixed(grams[0] * _MIX + grams[-1]) >> np.uint64(16))).view(np.int64)
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams in the order of their keys, with summed counts."""
+def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in the order of their keys, with summed counts (without any, each row is one)."""
     keys = _keys(grams)
     order = np.argsort(keys)
     starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    if counts is None:
+        grams, times = grams[:, order[starts]], np.diff(starts, append=len(order))
+        return grams, np.stack([times, times])
     return grams[:, order[starts]], np.add.reduceat(counts[:, order], starts, axis=1) if len(starts) else counts
 
 
-def _packed(grams: np.ndarray, counts: np.ndarray, buckets: int) -> pd.DataFrame:
+def _packed(grams: np.ndarray, counts: np.ndarray | None, buckets: int) -> pd.DataFrame:
     """One row for each range of keys, with its n-grams and counts as bytes."""
     grams, counts = _summed(grams, counts)
     bucket = ((_keys(grams) >> 48) + 32768) * buckets >> 16
@@ -144,10 +147,12 @@ def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            slices = [ngrams(b["text"].iloc[i : i + SLICE], order)[0] for i in range(0, len(b), SLICE)]
-            if slices:
-                grams = np.concatenate(slices, 1)
-                yield _packed(grams, np.ones((2, grams.shape[1]), np.int64), buckets)
+            slices = []
+            for i in range(0, len(b), SLICE):
+                slices.append(ngrams(b["text"].iloc[i : i + SLICE], order)[0])
+                if i + SLICE >= len(b) or sum(s.shape[1] for s in slices) >= SUMMED:
+                    yield _packed(np.concatenate(slices, 1), None, buckets)
+                    slices = []
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         grams, (counts, raw) = _summed(*_unpacked(rows))
