@@ -40,31 +40,42 @@ DEFAULT_RULES = (
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read a rule table (``error_code, threshold, alert_type, severity``) on the driver.
 
-    Rows with a NULL field are ignored; codes keep their first rule.  Fails
-    when the table holds more than ``MAX_RULES`` rows.
+    A code may have several rules, such as a warning and a critical threshold.
+    Rows with a NULL field are ignored: they say neither what to watch nor when
+    to raise.  Fails when the table holds more than ``MAX_RULES`` rows.
     """
     rows = rules.select("error_code", "threshold", "alert_type", "severity").limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} alert rules")
-    seen: dict[int, Rule] = {}
-    for r in rows:
-        if None in (r.error_code, r.threshold, r.alert_type, r.severity):
-            continue
-        seen.setdefault(int(r.error_code), Rule(int(r.error_code), int(r.threshold), r.alert_type, r.severity))
-    return sorted(seen.values(), key=lambda r: r.error_code)
+    found = {Rule(int(r.error_code), int(r.threshold), r.alert_type, r.severity) for r in rows if None not in tuple(r)}
+    return sorted(found, key=lambda r: (r.error_code, r.threshold, r.alert_type, r.severity))
+
+
+def one_rule_per_code(rules: list[Rule]) -> list[Rule]:
+    """The first rule of each code, for results that count codes and don't depend on thresholds."""
+    return list({r.error_code: r for r in reversed(rules)}.values())[::-1]
+
+
+def utc(at: dt.datetime) -> dt.datetime:
+    """A moment in UTC; one without a time zone is meant in UTC."""
+    return at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at.astimezone(dt.timezone.utc)
 
 
 def code_count_columns(rules: list[Rule], status: str = "status") -> list[Column]:
-    """One ``count_if(status = code)`` aggregate per rule, named ``_n<code>``."""
-    return [F.count_if(F.col(status) == F.lit(r.error_code)).alias(f"_n{r.error_code}") for r in rules]
+    """One ``count_if(status = code)`` aggregate per watched code, named ``_n<code>``; a dummy without rules."""
+    codes = sorted({r.error_code for r in rules})
+    return [F.count_if(F.col(status) == F.lit(c)).alias(f"_n{c}") for c in codes] or [F.count_if(F.lit(False)).alias("_none")]
 
 
 def explode_rule_counts(counts: DataFrame, rules: list[Rule], keep: list[str]) -> DataFrame:
     """Turn the per-rule count columns into one row per rule with its fields.
 
     Emits ``error_code, error_count, threshold, alert_type, severity`` after the
-    ``keep`` columns.  No rows are dropped here.
+    ``keep`` columns.  No rows are dropped here; without rules there are none.
     """
+    if not rules:
+        fields = "error_code int, error_count bigint, threshold int, alert_type string, severity string"
+        return counts.select(*keep, F.inline(F.array().cast(f"array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>")))
     per_rule = F.array(
         *[
             F.struct(
@@ -107,7 +118,7 @@ def threshold_alerts(
     elif isinstance(detected_at, Column):
         detected = detected_at
     else:
-        detected = F.lit(detected_at).cast("timestamp")
+        detected = F.lit(utc(detected_at)).cast("timestamp")
     batch = batch_number if batch_number is not None else F.lit(None).cast("long")
     return counts.where(F.col("error_count") >= F.col("threshold")).select(
         "alert_type",
@@ -129,7 +140,7 @@ def with_detection_time(counts: DataFrame, as_of: dt.datetime) -> DataFrame:
     records them, ``window_start`` is the detection time truncated to the
     minute and ``window_end`` the detection time itself.
     """
-    at = as_of.astimezone(dt.timezone.utc)
+    at = utc(as_of)
     return counts.select(
         "*",
         F.lit(at.replace(second=0, microsecond=0)).alias("window_start"),

@@ -97,7 +97,7 @@ def format_access_log(requests: DataFrame, out: str = "line") -> DataFrame:
         field("auth_user"),
         F.concat(F.lit("["), F.coalesce(utc_log_time("ts"), F.lit("-")), F.lit("]")),
         F.concat(F.lit('"'), F.concat_ws(" ", field("method"), field("url"), field("protocol")), F.lit('"')),
-        field("status"),
+        F.when(F.col("status").isNull(), "-").otherwise(F.format_string("%03d", F.col("status"))),
         field("size_bytes"),
     )
     return requests.withColumn(out, line)

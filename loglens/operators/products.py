@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.alerts import utc
+
 from loglens.functions.columns import product_category, product_id, product_match, product_path, strip_cr
 
 PRODUCT_KEY = ["product_id", "product_category"]
@@ -78,7 +80,7 @@ def top_products_within(counts: DataFrame, group: list[str], k: int, key: list[s
 
 def product_report(ranked: DataFrame, data_source: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Stamp a ranking with the run date (UTC, yyyy-MM-dd) and the input's label."""
-    day = (as_of or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+    day = utc(as_of or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%d")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "product_id",

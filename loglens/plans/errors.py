@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.alerts import load_rules, window_alerts, window_rule_counts
+from loglens.operators.alerts import load_rules, one_rule_per_code, window_alerts, window_rule_counts
 from loglens.operators.batching import (
     assign_batches as number_batches,
     batch_summary as summarise_batches,
@@ -48,7 +48,7 @@ SELECT file_path, line_no, status FROM s WHERE status IN (SELECT error_code FROM
 def error_counts_by_window(spark: SparkSession, data_dir: str, duration: str = "5 minutes") -> DataFrame:
     """Watched errors per event-time window and code; no row for a zero."""
     requests = valid_requests(_lines(spark, data_dir))
-    counts = window_rule_counts(requests, _rules(spark, data_dir), duration)
+    counts = window_rule_counts(requests, one_rule_per_code(_rules(spark, data_dir)), duration)
     return counts.where(F.col("error_count") > 0).select("window_start", "window_end", "error_code", "error_count")
 
 

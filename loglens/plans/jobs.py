@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.functions.columns import product_category, product_id, product_match, utc_date
 from loglens.functions.patterns import LOG_TOPIC
@@ -20,6 +21,7 @@ from loglens.operators.alerts import (
     alert_summary,
     explode_rule_counts,
     load_rules,
+    utc as in_utc,
     threshold_alerts,
     with_detection_time,
 )
@@ -28,7 +30,7 @@ from loglens.operators.parsing import format_access_log, parse_access_log, valid
 from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
 from loglens.plans._sql import PARSED, PRODUCTS, utc
 from loglens.sources.schemas import ALERT_COLUMNS, ALERT_HISTORY, PARSED_LOG, TOP_PRODUCTS_REPORT
-from loglens.sources.sinks import append_alerts, kafka_payload, overwrite_partitions, publish_log_lines, read_results, write_snapshot
+from loglens.sources.sinks import append_alerts, kafka_payload, publish_log_lines, read_results, replace_days, write_snapshot
 from loglens.sources.files import read_log_lines
 from loglens.sources.tables import read_table, table_path
 from loglens.sources.workspace import run_dir
@@ -125,7 +127,7 @@ def run_batch_error_alerts(
     cleared before the new alerts are written.  Returns the batch report and
     the store's totals.
     """
-    as_of = (as_of or _utc_now()).astimezone(dt.timezone.utc)
+    as_of = in_utc(as_of or _utc_now())
     batched = assign_batches(with_http11_status(lines).select("file_path", "line_no", "status"), size)
     per_batch = batch_counts(batched, rules)
     seen = Observation("batch_report")
@@ -167,7 +169,7 @@ def batch_error_alerts_job(
     files numbered line by line in file order.  Returns this run's alerts as
     stored.
     """
-    as_of = (as_of or _utc_now()).astimezone(dt.timezone.utc)
+    as_of = in_utc(as_of or _utc_now())
     target = target or run_dir(spark, "alert-store")
     source = data_source or log_path or table_path(data_dir, "log_lines")
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
@@ -236,12 +238,17 @@ def parse_logs_job(
 ) -> DataFrame:
     """Parse the log into a date-partitioned request table and a quarantine; return every parsed line.
 
-    Reads the log table of ``data_dir``, or raw text log files under ``log_path``.
+    Reads the log table of ``data_dir``, or raw text log files under ``log_path``, and
+    returns what is stored, so that each line is parsed once.
     """
     target = target or run_dir(spark, "parsed-logs")
-    lines = _log_lines(spark, data_dir, log_path)
-    run_parse_logs(lines, target)
-    return parse_access_log(lines)
+    run_parse_logs(_log_lines(spark, data_dir, log_path), target)
+    stored = spark.read.schema(f"{_ddl(PARSED_LOG)}, kind string, event_date date").parquet(target)
+    return stored.select(*PARSED_LOG.fieldNames(), (F.col("kind") == "requests").alias("is_valid"))
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
 
 
 PARSE_LOGS_JOB_SQL = f"""WITH {PARSED}
@@ -274,8 +281,7 @@ def backfill_parsed_days(
         in_range = in_range & (F.col("event_date") >= F.lit(str(start_date)).cast("date"))
     if end_date is not None:
         in_range = in_range & (F.col("event_date") <= F.lit(str(end_date)).cast("date"))
-    overwrite_partitions(dated.where(in_range), target, ["event_date"])
-    stored = spark.read.parquet(target).where(in_range)
+    stored = replace_days(dated.where(in_range), target, "event_date", in_range).where(in_range)
     return stored.select(*PARSED_LOG.fieldNames())
 
 
@@ -296,12 +302,10 @@ def daily_product_counts_upsert(
     target = target or run_dir(spark, "daily-product-counts")
     requests = product_requests(valid_requests(read_table(spark, data_dir, "log_lines")))
     keyed = requests.select(utc_date("ts").alias("request_date"), *PRODUCT_KEY)
-    if day is not None:
-        keyed = keyed.where(F.col("request_date") == F.lit(str(day)).cast("date"))
+    in_range = F.lit(True) if day is None else F.col("request_date") == F.lit(str(day)).cast("date")
+    keyed = keyed.where(in_range)
     counts = keyed.groupBy("request_date", *PRODUCT_KEY).agg(F.count(F.lit(1)).alias("request_count"))
-    overwrite_partitions(counts, target, ["request_date"])
-    stored = spark.read.parquet(target)
-    return stored.select(F.col("request_date").cast("date").alias("request_date"), *PRODUCT_KEY, "request_count")
+    return replace_days(counts, target, "request_date", in_range).select("request_date", *PRODUCT_KEY, "request_count")
 
 
 DAILY_PRODUCT_COUNTS_UPSERT_SQL = f"""WITH {PARSED}
@@ -340,6 +344,6 @@ SELECT CAST(NULL AS BLOB) AS key,
        encode(concat_ws(' ', client_ip, coalesce(ident, '-'), coalesce(auth_user, '-'),
                         '[' || strftime({utc('ts')}, '%d/%b/%Y:%H:%M:%S') || ' +0000]',
                         '"' || method || ' ' || url || ' ' || protocol || '"',
-                        CAST(status AS VARCHAR), coalesce(CAST(size_bytes AS VARCHAR), '-'))) AS value,
+                        lpad(CAST(status AS VARCHAR), 3, '0'), coalesce(CAST(size_bytes AS VARCHAR), '-'))) AS value,
        'web-logs' AS topic
 FROM valid"""

@@ -7,11 +7,12 @@ parameter: Parquet by default, or any installed connector (``mongodb``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.patterns import LOG_TOPIC
+from loglens.sources.workspace import path_exists
 
 
 def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
@@ -63,6 +64,25 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], fm
     )
 
 
+def replace_days(df: DataFrame, target: str, day: str, in_range: Column) -> DataFrame:
+    """Replace the date partitions ``day`` in ``in_range`` by ``df``, and return the whole table.
+
+    A stored day of the range that ``df`` has no rows for is emptied, too: its partition
+    gets one row of NULLs, which reading leaves out.
+    """
+    spark = df.sparkSession
+    names = [c for c in df.columns if c != day]
+    schema = ", ".join(f"{c} {t}" for c, t in df.dtypes)
+    read = lambda: spark.read.schema(schema).parquet(target)
+    if path_exists(spark, target):
+        days = [r[0] for r in read().where(in_range).select(day).distinct().collect()]
+        stored = spark.createDataFrame([(d,) for d in days], f"{day} date")
+        gone = stored.join(df.select(day).distinct(), day, "left_anti")
+        df = df.unionByName(gone, allowMissingColumns=True)
+    overwrite_partitions(df, target, [day])
+    return read().where(~F.forall(F.array(*[F.col(c).isNull() for c in names]), lambda x: x))
+
+
 def kafka_payload(lines: DataFrame, line: str = "line", topic: str = LOG_TOPIC) -> DataFrame:
     """Shape lines as keyless Kafka messages: ``key`` NULL, ``value`` UTF-8 bytes."""
     return lines.select(

@@ -121,7 +121,7 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "web-logs",
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "1000",
     }
     assert kafka_producer_options("broker:9092") == {
