@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -117,7 +118,7 @@ def _encoded(texts: list[str], vocabulary: Vocabulary, borders: HashArrays, know
         else:
             pieces = list(w)
         known[w] = vocabulary.ids_of(pieces)
-    return [np.array([i for w in ws for i in known[w]], np.int32) for ws in words]
+    return [np.fromiter(chain.from_iterable(map(known.__getitem__, ws)), np.int32) for ws in words]
 
 
 def piece_encoder(texts: DataFrame, vocabulary: Vocabulary):
@@ -149,11 +150,15 @@ def piece_decoder(vocabulary: Vocabulary, texts: DataFrame):
     It is the encoded text, but for the marks of spaces that the text had itself: they
     come back as spaces.  Ids of no piece are left out.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+    table = np.full(max(vocabulary.pieces, default=0) + 2, b"", object)
+    for i, piece in vocabulary.pieces.items():
+        table[i] = piece
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        pieces = shared.value
-        return pd.Series([b"".join(pieces.get(i, b"") for i in (() if x is None else x.tolist()))[1:].decode("utf-8", "replace") for x in ids], dtype=object)
+        pieces, none = shared.value, np.zeros(0, np.int64)
+        known = lambda x: np.where((x >= 0) & (x < len(pieces)), x, len(pieces) - 1)
+        return pd.Series([b"".join(pieces[known(none if x is None else x)])[1:].decode("utf-8", "replace") for x in ids], dtype=object)
 
     return decode
