@@ -14,7 +14,7 @@ from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.neighbours import nearest_neighbours
 from loglens.llm.ngram_model import ngram_scorer, perplexity, train_ngram_model
 from loglens.llm.quality import quality_scorer
-from loglens.llm.sentencepiece import SPACE, Vocabulary, default_model, piece_decoder, piece_encoder
+from loglens.llm.sentencepiece import Vocabulary, default_model, piece_encoder
 from loglens.llm.sharding import shard_documents
 from loglens.llm.simhash import near_duplicate_groups
 from loglens.llm.substring_dedup import drop_repeated_passages
@@ -113,8 +113,6 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = Vocabulary(default_model())
-    encode, decode = piece_encoder(docs, vocabulary), piece_decoder(vocabulary, docs)
-    encoded = docs.select("doc_id", "text", encode(F.col("text")).alias("piece_ids"))
-    text = F.replace(F.coalesce("text", F.lit("")), F.lit(SPACE), F.lit(" "))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), (decode("piece_ids") == text).alias("restored"))
+    encode = piece_encoder(docs, Vocabulary(default_model()), check=True)
+    encoded = docs.select("doc_id", encode(F.col("text")).alias("e"))
+    return encoded.select("doc_id", "e.piece_ids", F.size("e.piece_ids").cast("long").alias("n_pieces"), "e.restored")

@@ -26,7 +26,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Borders between characters are the bits of a long; longer words are merged by the workers.
 LONGEST = 62
-SLICE, CACHED = 1000, 300_000
+SLICE, CACHED = 300, 150_000
 
 
 class Vocabulary:
@@ -121,27 +121,45 @@ def _encoded(texts: list[str], vocabulary: Vocabulary, borders: HashArrays, know
     return [np.fromiter(chain.from_iterable(map(known.__getitem__, ws)), np.int32) for ws in words]
 
 
-def piece_encoder(texts: DataFrame, vocabulary: Vocabulary):
+def _decoded(ids: np.ndarray, pieces: np.ndarray) -> str:
+    """The text of piece ids, without the space put first; the last of ``pieces`` is empty and stands for ids of none."""
+    known = np.where((ids >= 0) & (ids < len(pieces)), ids, len(pieces) - 1)
+    return b"".join(pieces[known])[1:].decode("utf-8", "replace")
+
+
+def _piece_table(vocabulary: Vocabulary) -> np.ndarray:
+    table = np.full(max(vocabulary.pieces, default=0) + 2, b"", object)
+    for i, piece in vocabulary.pieces.items():
+        table[i] = piece
+    return table
+
+
+def piece_encoder(texts: DataFrame, vocabulary: Vocabulary, check: bool = False):
     """A function of a text column that gives the ids of its pieces, for the texts in ``texts (text)``.
 
     They are those that the SentencePiece library gives for the model.  NULL and empty
-    texts have none.
+    texts have none.  With ``check`` it gives a struct of ``piece_ids`` and ``restored``,
+    whether decoding them in the same worker gave the text back, but for marks of spaces.
     """
     borders = hash_arrays(word_borders(texts, vocabulary), {"borders": "int64"}, "word-borders")
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, _piece_table(vocabulary)))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, list[int]] = {}
+        vocabulary, pieces = shared.value
         for b in batches:
-            out = []
+            out, back = [], []
             for i in range(0, len(b), SLICE):
                 if len(known) > CACHED:
                     known.clear()
-                out += _encoded(b.iloc[i : i + SLICE].tolist(), shared.value, borders, known)
-            yield pd.Series(out, dtype=object)
+                part = b.iloc[i : i + SLICE].tolist()
+                ids = _encoded(part, vocabulary, borders, known)
+                out += ids
+                back += [_decoded(x, pieces) == t[1:].replace(SPACE, " ") if check else None for x, t in zip(ids, part)]
+            yield pd.DataFrame({"piece_ids": pd.Series(out, dtype=object), "restored": pd.Series(back, dtype=object)})
 
-    return lambda text: encode(marked(text))
+    return lambda text: encode(marked(text)) if check else encode(marked(text))["piece_ids"]
 
 
 def piece_decoder(vocabulary: Vocabulary, texts: DataFrame):
@@ -150,15 +168,11 @@ def piece_decoder(vocabulary: Vocabulary, texts: DataFrame):
     It is the encoded text, but for the marks of spaces that the text had itself: they
     come back as spaces.  Ids of no piece are left out.
     """
-    table = np.full(max(vocabulary.pieces, default=0) + 2, b"", object)
-    for i, piece in vocabulary.pieces.items():
-        table[i] = piece
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    shared = texts.sparkSession.sparkContext.broadcast(_piece_table(vocabulary))
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        pieces, none = shared.value, np.zeros(0, np.int64)
-        known = lambda x: np.where((x >= 0) & (x < len(pieces)), x, len(pieces) - 1)
-        return pd.Series([b"".join(pieces[known(none if x is None else x)])[1:].decode("utf-8", "replace") for x in ids], dtype=object)
+        none = np.zeros(0, np.int64)
+        return pd.Series([_decoded(none if x is None else x, shared.value) for x in ids], dtype=object)
 
     return decode

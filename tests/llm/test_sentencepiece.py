@@ -41,6 +41,8 @@ def test_same_as_library_and_back(spark, model):
     wrong = [r["text"] for r in out if r["ids"] != library.encode(r["text"] or "")]
     assert not wrong
     assert all(r["back"] == (r["text"] or "").replace(SPACE, " ") for r in out)
+    checked = piece_encoder(docs, vocabulary, check=True)
+    assert docs.select(checked(F.col("text")).alias("e")).where("e.restored").count() == len(rows)
 
 
 def test_no_texts(spark, model):
