@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Borders between characters are the bits of a long; longer words are merged by the workers.
 LONGEST = 62
-SLICE, CACHED = 300, 150_000
+SLICE, CACHED = 100, 100_000
 
 
 class Vocabulary:
@@ -83,8 +84,8 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     scores, then of where pieces end, the shortest first, that gives the merges of byte-pair encoding.
     """
     spark = texts.sparkSession
-    words = texts.select(F.explode(F.regexp_extract_all(marked(F.col("text")), F.lit(WORD.pattern), F.lit(0))).alias("word"))
-    words = words.where(F.char_length("word").between(2, LONGEST)).groupBy(F.xxhash64("word").alias("key")).agg(F.first("word").alias("word"))
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(marked(F.col("text")), F.lit(WORD.pattern), F.lit(0)))).alias("word"))
+    words = words.where(F.char_length("word").between(2, LONGEST)).distinct().select(F.xxhash64("word").alias("key"), "word")
     # Few bytes, but much work: adaptive execution would put them into too few tasks.
     words = words.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
     starts = words.withColumn("a", F.explode(F.expr("sequence(0, char_length(word) - 2)")))
@@ -107,7 +108,7 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _encoded(texts: list[str], vocabulary: Vocabulary, borders: HashArrays, known: dict[str, list[int]]) -> list[np.ndarray]:
     words = [WORD.findall(t) for t in texts]
-    new = list({w for ws in words for w in ws if w not in known})
+    new = list(set(chain.from_iterable(words)).difference(known))
     found = borders.find(np.array([xxhash.xxh64_intdigest(w, 42) for w in new], np.uint64).view(np.int64), "borders") if new else ((), ())
     for w, there, bits in zip(new, *(x.tolist() for x in found) if new else found):
         if len(w) > LONGEST:
@@ -144,20 +145,21 @@ def piece_encoder(texts: DataFrame, vocabulary: Vocabulary, check: bool = False)
     borders = hash_arrays(word_borders(texts, vocabulary), {"borders": "int64"}, "word-borders")
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, _piece_table(vocabulary)))
 
-    @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, list[int]] = {}
         vocabulary, pieces = shared.value
         for b in batches:
-            out, back = [], []
+            out, back = [np.zeros(0, np.int32)], []
             for i in range(0, len(b), SLICE):
                 if len(known) > CACHED:
                     known.clear()
-                part = b.iloc[i : i + SLICE].tolist()
+                part = b.slice(i, SLICE).to_pylist()
                 ids = _encoded(part, vocabulary, borders, known)
                 out += ids
                 back += [_decoded(x, pieces) == t[1:].replace(SPACE, " ") if check else None for x, t in zip(ids, part)]
-            yield pd.DataFrame({"piece_ids": pd.Series(out, dtype=object), "restored": pd.Series(back, dtype=object)})
+            ends = np.cumsum([len(x) for x in out], dtype=np.int32)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(out)), pa.array(back, pa.bool_())], ["piece_ids", "restored"])
 
     return lambda text: encode(marked(text)) if check else encode(marked(text))["piece_ids"]
 
