@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from loglens.llm.hash_arrays import HashArrays, hash_arrays
 
-# What stands for a space; each word brings the spaces before it.
+# What stands for a space in pieces.  Each word brings the spaces before it; it is named without the first of them.
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+WORD = re.compile(" ( *[^ ]*)")
 # Borders between characters are the bits of a long; longer words are merged by the workers.
 LONGEST = 62
 SLICE, CACHED = 100, 100_000
@@ -58,12 +58,15 @@ class Vocabulary:
         cuts = [i for i, x in enumerate(border) if x]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def ids_of(self, pieces: list[str]) -> list[int]:
-        out = []
-        for p in pieces:
-            i = self.ids.get(p)
-            out += [i] if i is not None else [self.bytes.get(b, self.unknown) for b in p.encode()]
-        return out
+class PieceCodes(dict):
+    """The ids of pieces as packed 32-bit numbers; a character that is no piece has those of its bytes."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__((p, np.int32(i).tobytes()) for p, i in vocabulary.ids.items())
+        self.vocabulary = vocabulary
+
+    def __missing__(self, piece: str) -> bytes:
+        return np.array([self.vocabulary.bytes.get(b, self.vocabulary.unknown) for b in piece.encode()], np.int32).tobytes()
 
 
 def default_model() -> str:
@@ -71,9 +74,9 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def marked(text: Column) -> Column:
-    """A text with its spaces marked and one put first; NULL and empty texts stay empty."""
-    return F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))).otherwise("")
+def plain(text: Column) -> Column:
+    """A text whose own marks of spaces are spaces; NULL is an empty text."""
+    return F.coalesce(F.replace(text, F.lit(SPACE), F.lit(" ")), F.lit(""))
 
 
 def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,8 +87,12 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     scores, then of where pieces end, the shortest first, that gives the merges of byte-pair encoding.
     """
     spark = texts.sparkSession
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(marked(F.col("text")), F.lit(WORD.pattern), F.lit(0)))).alias("word"))
-    words = words.where(F.char_length("word").between(2, LONGEST)).distinct().select(F.xxhash64("word").alias("key"), "word")
+    text = plain(F.col("text"))
+    # Most words follow a single space; finding only the others by pattern takes half the time.
+    after_more = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(" ( +[^ ]*)"), F.lit(1))
+    names = texts.select(F.explode(F.concat(F.split(text, " "), after_more)).alias("name"))
+    names = names.where(F.char_length("name").between(1, LONGEST - 1)).distinct()
+    words = names.select(F.concat(F.lit(SPACE), F.replace("name", F.lit(" "), F.lit(SPACE))).alias("word")).select(F.xxhash64("word").alias("key"), "word")
     # Few bytes, but much work: adaptive execution would put them into too few tasks.
     words = words.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
     starts = words.withColumn("a", F.explode(F.expr("sequence(0, char_length(word) - 2)")))
@@ -106,20 +113,21 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.groupBy("key").agg(F.expr("collect_list(edge)").alias("edges")).select("key", F.expr(f"aggregate(sort_array(edges), -1L, {merge})").alias("borders"))
 
 
-def _encoded(texts: list[str], vocabulary: Vocabulary, borders: HashArrays, known: dict[str, list[int]]) -> list[np.ndarray]:
-    words = [WORD.findall(t) for t in texts]
-    new = list(set(chain.from_iterable(words)).difference(known))
+def _encoded(texts: list[str], codes: PieceCodes, borders: HashArrays, known: dict[str, bytes]) -> list[np.ndarray]:
+    words = [(WORD.findall(f" {t}") if "  " in t or t[0] == " " else t.split(" ")) if t else [] for t in texts]
+    names = list(set(chain.from_iterable(words)).difference(known))
+    new = [SPACE + n.replace(" ", SPACE) for n in names]
     found = borders.find(np.array([xxhash.xxh64_intdigest(w, 42) for w in new], np.uint64).view(np.int64), "borders") if new else ((), ())
-    for w, there, bits in zip(new, *(x.tolist() for x in found) if new else found):
+    for name, w, there, bits in zip(names, new, *(x.tolist() for x in found) if new else found):
         if len(w) > LONGEST:
-            pieces = vocabulary.merged(w)
+            pieces = codes.vocabulary.merged(w)
         elif there:
             cuts = [i for i in range(len(w)) if bits >> i & 1] + [len(w)]
             pieces = [w[a:b] for a, b in zip(cuts, cuts[1:])]
         else:
             pieces = list(w)
-        known[w] = vocabulary.ids_of(pieces)
-    return [np.fromiter(chain.from_iterable(map(known.__getitem__, ws)), np.int32) for ws in words]
+        known[name] = b"".join([codes[p] for p in pieces])
+    return [np.frombuffer(b"".join(map(known.__getitem__, ws)), np.int32) for ws in words]
 
 
 def _decoded(ids: np.ndarray, pieces: np.ndarray) -> str:
@@ -147,21 +155,22 @@ def piece_encoder(texts: DataFrame, vocabulary: Vocabulary, check: bool = False)
 
     @F.arrow_udf("piece_ids array<int>, restored boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         vocabulary, pieces = shared.value
+        codes = PieceCodes(vocabulary)
         for b in batches:
             out, back = [np.zeros(0, np.int32)], []
             for i in range(0, len(b), SLICE):
                 if len(known) > CACHED:
                     known.clear()
                 part = b.slice(i, SLICE).to_pylist()
-                ids = _encoded(part, vocabulary, borders, known)
+                ids = _encoded(part, codes, borders, known)
                 out += ids
-                back += [_decoded(x, pieces) == t[1:].replace(SPACE, " ") if check else None for x, t in zip(ids, part)]
+                back += [_decoded(x, pieces) == t if check else None for x, t in zip(ids, part)]
             ends = np.cumsum([len(x) for x in out], dtype=np.int32)
             yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(out)), pa.array(back, pa.bool_())], ["piece_ids", "restored"])
 
-    return lambda text: encode(marked(text)) if check else encode(marked(text))["piece_ids"]
+    return lambda text: encode(plain(text)) if check else encode(plain(text))["piece_ids"]
 
 
 def piece_decoder(vocabulary: Vocabulary, texts: DataFrame):
