@@ -118,33 +118,33 @@ def run_batch_error_alerts(
     size: int = 10,
     as_of: dt.datetime | None = None,
     reset: bool = False,
+    report_target: str | None = None,
 ) -> dict[str, object]:
     """Cut ``lines`` into batches of ``size`` in file order, alert per batch, append to the store.
 
     ``lines`` needs ``file_path``, ``line_no`` and ``value``.  The batch report
-    (number of batches, and of batches holding a watched error) is observed
-    in the same pass that writes the alerts.  With ``reset`` the store is
-    cleared before the new alerts are written.  Returns the batch report and
+    replaces what is at ``report_target`` (by default a new folder of this
+    run; ``read_batch_report`` reads it), and the alerts are taken from it.
+    With ``reset`` the store is cleared before the new alerts are written.
+    Returns the numbers of batches and of those holding a watched error, and
     the store's totals.
     """
+    spark = lines.sparkSession
+    report_target = report_target or run_dir(spark, "batch-report")
     as_of = in_utc(as_of or _utc_now())
     batched = assign_batches(with_http11_status(lines).select("file_path", "line_no", "status"), size)
     per_batch = batch_counts(batched, rules)
-    seen = Observation("batch_report")
-    observed = per_batch.observe(
-        seen,
-        F.count(F.lit(1)).alias("batches"),
-        F.count_if("has_errors").alias("batches_with_errors"),
-    )
-    stamped = with_detection_time(explode_rule_counts(observed, rules, ["batch_number"]), as_of)
+    write_snapshot(per_batch, report_target)
+    stored = read_results(spark, report_target, per_batch.schema)
+    stamped = with_detection_time(explode_rule_counts(stored, rules, ["batch_number"]), as_of)
     alerts = threshold_alerts(stamped, as_of, F.col("batch_number"))
     append_alerts(alerts.withColumn("data_source", F.lit(data_source)), target, reset=reset)
 
-    report = seen.get
-    totals = alert_summary(read_results(lines.sparkSession, target, ALERT_HISTORY)).first()
+    report = stored.agg(F.count(F.lit(1)).alias("batches"), F.count_if("has_errors").alias("batches_with_errors")).first()
+    totals = alert_summary(read_results(spark, target, ALERT_HISTORY)).first()
     summary = {
-        "batches": int(report.get("batches", 0)),
-        "batches_with_errors": int(report.get("batches_with_errors", 0)),
+        "batches": int(report["batches"]),
+        "batches_with_errors": int(report["batches_with_errors"]),
         "total_alerts": int(totals["total_alerts"]),
         "critical_alerts": int(totals["critical_alerts"]),
         "warning_alerts": int(totals["warning_alerts"]),
@@ -153,6 +153,11 @@ def run_batch_error_alerts(
     return summary
 
 
+def read_batch_report(spark: SparkSession, report_target: str) -> DataFrame:
+    """The report of ``run_batch_error_alerts``: each batch's line count and whether it held a watched error."""
+    return spark.read.schema("batch_number bigint, line_count bigint, has_errors boolean").parquet(report_target)
+
+
 def batch_error_alerts_job(
     spark: SparkSession,
     data_dir: str,
@@ -162,19 +167,20 @@ def batch_error_alerts_job(
     target: str | None = None,
     data_source: str | None = None,
     log_path: str | None = None,
+    report_target: str | None = None,
 ) -> DataFrame:
     """The line-count detector: alerts per batch of ``size`` lines, appended to the alert store.
 
     Reads the log table of ``data_dir``, or, with ``log_path``, raw text log
-    files numbered line by line in file order.  Returns this run's alerts as
-    stored.
+    files numbered line by line in file order.  Stores a report of all batches
+    at ``report_target``.  Returns this run's alerts as stored.
     """
     as_of = in_utc(as_of or _utc_now())
     target = target or run_dir(spark, "alert-store")
     source = data_source or log_path or table_path(data_dir, "log_lines")
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
     lines = _log_lines(spark, data_dir, log_path)
-    run_batch_error_alerts(lines, rules, target, source, size, as_of, reset)
+    run_batch_error_alerts(lines, rules, target, source, size, as_of, reset, report_target)
     stored = read_results(spark, target, ALERT_HISTORY)
     return stored.where((F.col("data_source") == source) & (F.col("detected_at") == F.lit(as_of))).select(*ALERT_COLUMNS)
 

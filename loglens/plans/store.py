@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import utc_date
-from loglens.operators.alerts import alert_summary, latest_alerts as order_latest, load_rules, window_alerts
+from loglens.operators.alerts import (
+    alert_summary,
+    latest_alerts as order_latest,
+    load_rules,
+    threshold_alerts,
+    window_alerts,
+    window_rule_counts,
+)
 from loglens.operators.parsing import valid_requests
 from loglens.operators.store import (
     alert_episodes as episodes_of,
@@ -20,8 +27,8 @@ from loglens.operators.store import (
 from loglens.plans._sql import utc
 from loglens.plans.errors import WINDOW_ALERTS
 from loglens.sources.schemas import ALERT_HISTORY, ALERT_HISTORY_COLUMNS
-from loglens.sources.sinks import read_results, replace_table
-from loglens.sources.tables import read_table
+from loglens.sources.sinks import current_version, replace_table
+from loglens.sources.tables import read_table, table_path
 from loglens.sources.workspace import run_dir
 
 # Alert-store label of alerts computed from the web servers' log files.
@@ -33,7 +40,8 @@ _HISTORY_OUT = ", ".join(
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_history")
+    path = current_version(spark, table_path(data_dir, "alert_history"))
+    return spark.read.schema(ALERT_HISTORY).parquet(path)
 
 
 def stored_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +96,10 @@ FROM e GROUP BY data_source, error_code, ep"""
 def dedupe_alert_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Collapse replayed alerts and store the distinct rows.
 
-    The collapsed rows replace the store at ``target``; ``target`` may be the
-    store being read.  By default they go to a new folder of this run.
+    The collapsed rows become the new version of the store at ``target``, which
+    may be the one being read.  By default they go to a new folder of this run.
     """
-    target = target or run_dir(spark, "alert-store")
-    replace_table(distinct_alerts(_history(spark, data_dir)), target)
-    return read_results(spark, target, ALERT_HISTORY)
+    return replace_table(distinct_alerts(_history(spark, data_dir)), target or run_dir(spark, "alert-store"))
 
 
 DEDUPE_ALERT_HISTORY_SQL = f"SELECT DISTINCT {_HISTORY_OUT} FROM alert_history"
@@ -114,15 +120,22 @@ def merge_window_alerts_into_history(
 ) -> DataFrame:
     """Upsert the log's five-minute window alerts for ``data_source`` into the alert store.
 
-    The merged store is materialised before it replaces ``target`` (by default
-    a new folder of this run), so ``target`` may be the store itself; a rerun
-    with the same input and ``as_of`` leaves it unchanged.
+    The merged rows become the new version of the store at ``target`` (by
+    default a new folder of this run), which may be the one being read.
+    Alerts count as detected at ``as_of``, by default the end of the last
+    window with a valid line, so a rerun with the same input changes nothing.
     """
-    fresh = _computed_window_alerts(spark, data_dir, as_of or dt.datetime.now(dt.timezone.utc))
+    requests = valid_requests(read_table(spark, data_dir, "log_lines"))
+    rules = load_rules(read_table(spark, data_dir, "alert_rules"))
+    # Stored, so that finding the last window doesn't parse the log again.
+    path = run_dir(spark, "window-counts")
+    counts = window_rule_counts(requests, rules, "5 minutes")
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
+    last = counts.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    fresh = threshold_alerts(counts, as_of or F.timestamp_micros(F.lit(last).cast("long")))
     merged = merge_window_alerts(_history(spark, data_dir), fresh, data_source)
-    target = target or run_dir(spark, "alert-store")
-    replace_table(merged, target)
-    return read_results(spark, target, ALERT_HISTORY)
+    return replace_table(merged, target or run_dir(spark, "alert-store"))
 
 
 # Reference result with ``as_of`` pinned to 2024-03-07 00:00:00 UTC.

@@ -7,12 +7,14 @@ parameter: Parquet by default, or any installed connector (``mongodb``,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.patterns import LOG_TOPIC
-from loglens.sources.workspace import path_exists
+from loglens.sources.workspace import folders_in, path_exists
 
 
 def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
@@ -20,18 +22,30 @@ def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", options: di
     df.write.format(fmt).mode("overwrite").options(**(options or {})).save(target)
 
 
-def replace_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Overwrite ``target`` with ``df``, also when ``df`` is computed from ``target`` itself.
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    return [f for f in folders_in(spark, target) if re.fullmatch(r"v\d{9}", f)]
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The folder of a replaceable table's newest finished version; ``target`` itself if it was never replaced."""
+    for version in reversed(_versions(spark, target)):
+        if path_exists(spark, f"{target}/{version}/_SUCCESS"):
+            return f"{target}/{version}"
+    return target
 
-    The rows are first materialised with ``checkpoint()`` in the session's
-    shared checkpoint folder, which cuts the lineage back to ``target`` before
-    Spark clears it.
-    """
-    from loglens.sources.workspace import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
-    stable = df.checkpoint(eager=True)
-    write_snapshot(stable, target, fmt, options)
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Replace the Parquet table at ``target`` by ``df``, which may be computed from it; return it as stored.
+
+    The rows go to a new version beside the old one.  Readers (``current_version``) switch to
+    it when Spark marks the write as successful, so one that fails midway leaves the table as
+    it was.  Of two writers at once, one fails.  Old versions stay until somebody removes them.
+    """
+    spark = df.sparkSession
+    number = max((int(v[1:]) for v in _versions(spark, target)), default=0) + 1
+    path = f"{target}/v{number:09d}"
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_alerts(

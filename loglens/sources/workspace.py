@@ -31,9 +31,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/loglens/{job}/{uuid.uuid4().hex}"
 
 
+def _resolved(spark: SparkSession, path: str):
+    """A path and its file system, whatever Spark resolves it to."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system Spark resolves it to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    hpath, fs = _resolved(spark, path)
     return bool(fs.exists(hpath))
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in order; none if it doesn't exist."""
+    hpath, fs = _resolved(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()) if fs.exists(hpath) else []
