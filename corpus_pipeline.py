@@ -21,7 +21,7 @@ from loglens.sources.tables import table_path
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely of bad quality, as learned from the labelled ones."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
-    score = quality_scorer(docs.select("doc_id", "text").join(labels, "doc_id"))
+    score = quality_scorer(docs, labels)
     return docs.where(score("text") >= 0.5)
 
 

@@ -66,17 +66,19 @@ def train_ftrl(
     return weights(np.arange(2**BITS + 1)).astype(np.float32)
 
 
-def train_quality_model(labelled: DataFrame, max_examples: int = 30_000) -> np.ndarray:
-    """Learn ``quality`` (0 or 1) from ``labelled (doc_id, text, quality)``.
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> np.ndarray:
+    """Learn ``quality`` (0 or 1) in ``labels (doc_id, quality)`` from the texts in ``docs (doc_id, text)``.
 
-    At most ``max_examples`` rows are used, those with the smallest hash of
+    At most ``max_examples`` labels are used, those with the smallest hash of
     their ``doc_id``: training is sequential, so one task reads them in that
     order and returns the weights (4 MB).  Rows without a label or id are left out.
+    Only ids are shuffled to choose the examples, whose texts are then fetched.
     Without any row, every text scores one half.
     """
-    rows = labelled.where("quality in (0, 1) and doc_id is not null").withColumn("turn", F.xxhash64("doc_id"))
-    chosen = rows.select("doc_id", "turn").orderBy("turn").limit(max_examples).distinct()
-    ordered = rows.join(F.broadcast(chosen), ["doc_id", "turn"]).select("turn", "text", "quality").repartition(1).sortWithinPartitions("turn", "text")
+    docs, known = docs.select("doc_id", "text"), labels.where("quality in (0, 1)").select("doc_id", "quality")
+    rows = docs.select("doc_id").join(known, "doc_id").withColumn("turn", F.xxhash64("doc_id"))
+    chosen = rows.orderBy("turn", "quality").limit(max_examples).distinct()
+    ordered = docs.join(F.broadcast(chosen), "doc_id").select("turn", "text", "quality").repartition(1).sortWithinPartitions("turn", "text")
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         examples = ((t, y) for b in batches for t, y in zip(b["text"], b["quality"]))
@@ -86,9 +88,9 @@ def train_quality_model(labelled: DataFrame, max_examples: int = 30_000) -> np.n
     return np.frombuffer(found[0]["weights"], np.float32) if found else np.zeros(2**BITS + 1, np.float32)
 
 
-def quality_scorer(labelled: DataFrame, max_examples: int = 30_000) -> Callable[[Column], Column]:
-    """A function of a text column that gives the chance (0 to 1) that its quality is 1."""
-    shared = labelled.sparkSession.sparkContext.broadcast(train_quality_model(labelled, max_examples))
+def quality_scorer(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> Callable[[Column], Column]:
+    """A function of a text column that gives the chance (0 to 1) that its quality is 1, as ``labels`` marks ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(train_quality_model(docs, labels, max_examples))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

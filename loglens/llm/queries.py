@@ -70,7 +70,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold(F.col("doc_id"), 4) == 2
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
-    score = quality_scorer(docs.where(~held_out).join(labels, "doc_id"))
+    score = quality_scorer(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -23,7 +23,8 @@ def test_held_out_accuracy(spark):
     rows = made_up_labelled()
     schema = "doc_id long, text string, quality int"
     odd = [(None, "no id", 1), (9001, None, 1), (9002, "", 1), (9003, "no label", None), (9004, "x " * 50_000, 0), rows[0]]
-    score = quality_scorer(spark.createDataFrame(rows[:400] + odd, schema))
+    labelled = spark.createDataFrame(rows[:400] + odd, schema)
+    score = quality_scorer(labelled.drop("quality"), labelled.drop("text"))
     out = spark.createDataFrame(rows[400:], schema).select("quality", score("text").alias("s")).collect()
     assert sum((r["s"] >= 0.7) == r["quality"] for r in out) >= 0.95 * len(out)
     empty = spark.createDataFrame([(None,), ("",)], "text string").select(score("text").alias("s")).collect()
@@ -31,5 +32,5 @@ def test_held_out_accuracy(spark):
 
 
 def test_without_labels_every_text_scores_one_half(spark):
-    score = quality_scorer(spark.createDataFrame([], "doc_id long, text string, quality int"))
+    score = quality_scorer(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, quality int"))
     assert spark.createDataFrame([("a b",)], "text string").select(score("text")).first()[0] == 0.5
