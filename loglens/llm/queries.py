@@ -92,7 +92,7 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a language model learned from six folds in seven."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold(F.col("doc_id"), 7) == 2
-    model = train_ngram_model(docs.where(~held_out), order=2)
+    model = train_ngram_model(docs.where(~held_out), order=3)
     scored = docs.select("doc_id", held_out.alias("held_out"), ngram_scorer(model)("text").alias("s"))
     return scored.select(
         "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score", perplexity(F.col("s")).alias("perplexity")
