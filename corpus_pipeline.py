@@ -34,9 +34,17 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group whose SimHash fingerprints link up."""
-    groups = near_duplicate_groups(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first row of every group whose SimHash fingerprints link up.
+
+    That is the one with the smallest ``doc_id``, or without any if no row has one.  Rows
+    are numbered for this, as several may share an id.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=4, max_bits=4)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", F.xxhash64("doc.text").alias("text_hash"), "row")
+    places = rows.select("row", place.alias("place")).join(groups.withColumnRenamed("doc_id", "row"), "row")
+    first = places.groupBy("component_id").agg(F.min("place").alias("place")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
