@@ -58,21 +58,22 @@ def passage_finder(items: DataFrame, window: int = 13, slice_items: int = 100_00
     inside an occurrence of any ``window`` consecutive words of an item (of all
     its words, if it has fewer), the character spans of those words in the
     original text, and the ids of the items found.  NULL and word-less texts have
-    no words and no hits; items without an id or without words are never found.
+    no words and no hits, and items without words are never found.  Passages of items
+    without an id count like all others, but add nothing to the ids.
 
     Every text is scanned whole and once per automaton.  One automaton holds up to
     about ``slice_items`` items; a larger item table is split over several, which
     workers build one at a time, so that their memory stays bounded.
     """
     spark = items.sparkSession
-    items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    items = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     n_slices = -(-items.count() // slice_items)
     slices = []
     for k in range(n_slices):
         patterns: dict[str, set[str]] = {}
-        for row in items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_slices)) == k).toLocalIterator():
+        for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == k).toLocalIterator():
             for w in windows_of(row["text"], window):
-                patterns.setdefault(w, set()).add(row["item_id"])
+                patterns.setdefault(w, set()).update([] if row["item_id"] is None else [row["item_id"]])
         if patterns:
             slices.append(spark.sparkContext.broadcast(patterns))
 

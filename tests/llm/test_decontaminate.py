@@ -19,14 +19,14 @@ def brute_force(text, items, size):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in items:
         parts = words_of(item)
-        if item_id is None or not parts:
+        if not parts:
             continue
         n = min(size, len(parts))
         windows = {tuple(parts[i : i + n]) for i in range(len(parts) - n + 1)}
         for i in range(len(words) - n + 1):
             if tuple(words[i : i + n]) in windows:
                 hit.update(range(i, i + n))
-                found.add(str(item_id))
+                found.update([] if item_id is None else [str(item_id)])
     return len(words), len(hit), sorted(found)
 
 
