@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -31,24 +31,40 @@ def windows_of(text: str | None, size: int) -> list[str]:
     return [" " + " ".join(words[i : i + size]) + " " for i in range(max(1, len(words) - size + 1))] if words else []
 
 
-def scan(text: str | None, automata: Iterator[ahocorasick.Automaton]) -> tuple[int, int, list, list]:
-    """Word count, words hit, their spans in the original text and the items found."""
-    norm = normalised(text)
-    found = [hit for a in automata for hit in a.iter(norm)]
-    n_words = norm.count(" ") - 1 if len(norm) > 1 else 0
-    if not found:
-        return n_words, 0, [], []
+def words_hit(norm: str, found: list[tuple]) -> np.ndarray:
+    """Whether each word of a normalised text lies inside one of the passages found."""
     # Word i of the normalised text stands between spaces i and i + 1.
     spaces = np.flatnonzero(np.frombuffer(norm.encode("utf-32-le"), np.uint32) == 32)
     ends = np.searchsorted(spaces, [end for end, _ in found])
-    edge = np.zeros(n_words + 1, np.int64)
+    edge = np.zeros(len(spaces), np.int64)
     np.add.at(edge, ends - [n for _, (n, _) in found], 1)
     np.add.at(edge, ends, -1)
-    hit = np.cumsum(edge[:-1]) > 0
+    return np.cumsum(edge[:-1]) > 0
+
+
+def spans_of(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
+    """Where the runs of words hit stand in the original text."""
     change = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
     words = [m.span() for m in WORD.finditer(text)]
-    spans = [(words[a][0], words[b - 1][1]) for a, b in zip(change[::2], change[1::2])]
-    return n_words, int(hit.sum()), spans, sorted({item for _, (_, items) in found for item in items})
+    return [(words[a][0], words[b - 1][1]) for a, b in zip(change[::2], change[1::2])]
+
+
+def scan(texts: pd.Series, automata: Iterable[ahocorasick.Automaton]) -> list[tuple[int, int, list, list]]:
+    """Each text's word count, words hit, their spans in the original text and the items found.
+
+    All texts are searched with one automaton before the next one is taken.
+    """
+    n_words, hits, items = [0] * len(texts), [None] * len(texts), [set() for _ in texts]
+    for automaton in automata:
+        for i, text in enumerate(texts):
+            norm = normalised(text)
+            n_words[i] = norm.count(" ") - 1 if len(norm) > 1 else 0
+            found = list(automaton.iter(norm)) if len(automaton) else []
+            if found:
+                hit = words_hit(norm, found)
+                hits[i] = hit if hits[i] is None else hits[i] | hit
+                items[i].update(item for _, (_, ids) in found for item in ids)
+    return [(n, 0, [], []) if h is None else (n, int(h.sum()), spans_of(t, h), sorted(ids)) for t, n, h, ids in zip(texts, n_words, hits, items)]
 
 
 def passage_finder(items: DataFrame, window: int = 13, slice_items: int = 100_000) -> Callable[[Column], Column]:
@@ -61,21 +77,20 @@ def passage_finder(items: DataFrame, window: int = 13, slice_items: int = 100_00
     no words and no hits, and items without words are never found.  Passages of items
     without an id count like all others, but add nothing to the ids.
 
-    Every text is scanned whole and once per automaton.  One automaton holds up to
+    Every text is scanned whole and once per automaton, each built once per batch of texts.  One automaton holds up to
     about ``slice_items`` items; a larger item table is split over several, which
     workers build one at a time, so that their memory stays bounded.
     """
     spark = items.sparkSession
     items = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
-    n_slices = -(-items.count() // slice_items)
+    n_slices = max(1, -(-items.count() // slice_items))
     slices = []
     for k in range(n_slices):
         patterns: dict[str, set[str]] = {}
         for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == k).toLocalIterator():
             for w in windows_of(row["text"], window):
                 patterns.setdefault(w, set()).update([] if row["item_id"] is None else [row["item_id"]])
-        if patterns:
-            slices.append(spark.sparkContext.broadcast(patterns))
+        slices.append(spark.sparkContext.broadcast(patterns))
 
     def build(patterns: dict[str, set[str]]) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -88,7 +103,7 @@ def passage_finder(items: DataFrame, window: int = 13, slice_items: int = 100_00
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         only = [build(slices[0].value)] if len(slices) == 1 else None
         for texts in batches:
-            rows = [scan(t, only if only is not None else (build(s.value) for s in slices)) for t in texts]
+            rows = scan(texts, only if only is not None else (build(s.value) for s in slices))
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
 
     return find

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
+
 from corpus import SCHEMA, made_up_documents
+from loglens.llm import decontaminate
 from loglens.llm.decontaminate import passage_finder
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -55,6 +58,16 @@ def test_items_split_over_several_automata(spark):
     check(spark, 13, slice_items=9)
 
 
+def test_automata_are_built_once_per_batch(spark, monkeypatch):
+    built, automaton = [], decontaminate.ahocorasick.Automaton
+    monkeypatch.setattr(decontaminate.ahocorasick, "Automaton", lambda: built.append(1) or automaton())
+    items = spark.createDataFrame([(i, f"item {i}") for i in range(20)], "item_id long, text string")
+    find = passage_finder(items, slice_items=5)
+    out = pd.concat(find.func(iter([pd.Series([f"an item {i}" for i in range(20)])])))
+    assert list(out["items"]) == [[str(i)] for i in range(20)]
+    assert len(built) == 4
+
+
 def test_no_items(spark):
     find = passage_finder(spark.createDataFrame([], "item_id long, text string"))
     hit = spark.createDataFrame([("a b",), (None,)], "text string").select(find("text").alias("h")).collect()
