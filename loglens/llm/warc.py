@@ -6,7 +6,7 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -74,18 +74,26 @@ def first_captures(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     return digests.join(first.drop("n"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100) -> DataFrame:
+def _stamp(micros: int) -> str:
+    """Microseconds since 1970 as a UTC time; all have one length, so they sort as text."""
+    return (datetime(1970, 1, 1) + timedelta(microseconds=micros)).isoformat(timespec="microseconds") + "Z"
+
+
+def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, time_column: str | None = None) -> DataFrame:
     """Write ``pages (page_id, url, html)`` as WARC files and return their index.
 
     Each task writes one file to ``folder``, which all executors must reach, and the
     index of its captures sorted by URL key, time and page: a run.  Of pages with equal
     payloads of at least ``min_bytes``, that with the smallest ``page_id`` is a response and
     the others revisit it.  NULL payloads are empty; pages without an id are responses.
+    ``time_column`` names the timestamps of capture; without one, or where it is NULL, the
+    time of writing counts.
     """
     again = first_captures(pages, min_bytes)
     same = (F.col("p.page_id") == F.col("a.page_id")) & (F.sha2("p.html", 256) == F.col("a.digest"))
-    captures = pages.alias("p").join(again.alias("a"), same, "left").select("p.page_id", "p.url", "p.html", "a.refers_to")
-    captured = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    now = int(datetime.now(timezone.utc).timestamp()) * 1_000_000
+    micros = F.coalesce(F.unix_micros(F.col(f"p.`{time_column}`").cast("timestamp")), F.lit(now)) if time_column else F.lit(now)
+    captures = pages.alias("p").join(again.alias("a"), same, "left").select("p.page_id", "p.url", "p.html", "a.refers_to", micros.alias("micros"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, path = file_system(folder)
@@ -94,7 +102,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100) -> DataF
         name = f"{path}/{run}.warc.gz"  # new for every attempt, so a lost task leaves no half-written one in use
         with fs.open_output_stream(name, compression=None) as out:
             for b in batches:
-                for page_id, url, html, refers_to in zip(b["page_id"], b["url"], b["html"], b["refers_to"]):
+                for page_id, url, html, refers_to, micros in zip(b["page_id"], b["url"], b["html"], b["refers_to"], b["micros"]):
+                    captured = _stamp(int(micros))
                     page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
                     data = _record(page_id, url, (html or "").encode("utf-8", "replace"), refers_to, captured)
                     out.write(data)
@@ -172,8 +181,8 @@ def read_captures(index: DataFrame) -> DataFrame:
     return index.sortWithinPartitions("file", "offset").select("file", "offset", "length").mapInPandas(read, schema)
 
 
-def archive_pages(pages: DataFrame, min_bytes: int = 100) -> tuple[DataFrame, DataFrame]:
+def archive_pages(pages: DataFrame, min_bytes: int = 100, time_column: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Archive ``pages`` in the shared folder; return the merged index and the records read back."""
     folder = run_dir(pages.sparkSession, "warc")
-    index = stored(merge_index(write_archives(pages, folder, min_bytes)), "capture-index")
+    index = stored(merge_index(write_archives(pages, folder, min_bytes, time_column)), "capture-index")
     return index, read_captures(index)

@@ -42,6 +42,17 @@ def test_round_trip(spark):
     assert whole.startswith(b"WARC/1.1\r\n")
 
 
+def test_captures_of_one_address_are_in_order_of_time(spark):
+    times = [f"2024-03-{1 + i * 7 % 20:02} 10:00:00{'.5' if i % 2 else ''}+00:00" for i in range(20)]
+    pages = spark.createDataFrame([(i, "http://a.example", f"<p>{i}</p>", t) for i, t in enumerate(times)], "page_id long, url string, html string, seen string")
+    index, _ = archive_pages(pages.withColumn("seen", pages["seen"].cast("timestamp")).repartition(4), time_column="seen")
+    captures = index.collect()
+    assert [r["page_id"] for r in captures] == sorted(range(20), key=lambda i: times[i])
+    assert captures[0]["captured"] == "2024-03-01T10:00:00.000000Z"
+    record = gzip.open(captures[0]["file"].removeprefix("file:")).read()
+    assert b"WARC-Date: 2024-03-01T10:00:00.000000Z\r\n" in record
+
+
 def test_no_pages(spark):
     index, records = archive_pages(spark.createDataFrame([], "page_id long, url string, html string"))
     assert index.count() == records.count() == 0
