@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm import bpe
 from loglens.llm.decontaminate import is_contaminated, passage_finder
+from loglens.llm.fill_in_middle import fill_in_middle, restore_order
 from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.neighbours import nearest_neighbours
 from loglens.llm.ngram_model import ngram_scorer, perplexity, train_ngram_model
@@ -116,3 +118,27 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encode = piece_encoder(docs, Vocabulary(default_model()), check=True)
     encoded = docs.select("doc_id", encode(F.col("text")).alias("e"))
     return encoded.select("doc_id", "e.piece_ids", F.size("e.piece_ids").cast("long").alias("n_pieces"), "e.restored")
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and written with its middle last, with digests of that and of the text got back from it."""
+    docs = _table(spark, data_dir, "documents")
+    cut = docs.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("f")).select("doc_id", "f.*")
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_order(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, with digests of their ids and of the decoded text."""
+    vocabulary = bpe.Vocabulary(bpe.default_tokenizer())
+    encode, decode = bpe.bpe_encoder(spark, vocabulary), bpe.bpe_decoder(spark, vocabulary)
+    encoded = _table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
