@@ -35,12 +35,14 @@ class Vocabulary:
 
     def __init__(self, tokenizer_file: str) -> None:
         with open(tokenizer_file, encoding="utf-8") as f:
-            self.settings = json.load(f)
-        model, split = self.settings["model"], self.settings["pre_tokenizer"].get("pretokenizers", [{}])[0]
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or split.get("behavior") != "Removed" or self.settings["decoder"]:
+            settings = json.load(f)
+        model, split = settings["model"], settings["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        if model["type"] != "BPE" or not model["end_of_word_suffix"] or split.get("behavior") != "Removed" or settings["decoder"]:
             raise ValueError(f"{tokenizer_file} isn't a BPE vocabulary with marked ends of words")
         ids, end = model["vocab"], model["end_of_word_suffix"]
-        self.special = {t["content"]: t["id"] for t in self.settings["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+        # What finds the words of a text; the library needs no tokens for that.
+        self.rules = json.dumps(settings | {"added_tokens": [], "pre_tokenizer": split, "model": {"type": "BPE", "vocab": {}, "merges": []}})
         self.tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
         characters = _byte_characters()
         # The id of each byte, then those of bytes at the end of a word.
@@ -146,8 +148,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         from tokenizers import Tokenizer
 
-        split = {"pre_tokenizer": vocabulary.settings["pre_tokenizer"]["pretokenizers"][0]}
-        rules = Tokenizer.from_str(json.dumps(vocabulary.settings | split))
+        rules = Tokenizer.from_str(vocabulary.rules)
         self.normalized, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.vocabulary = vocabulary
         special = sorted(map(re.escape, vocabulary.special), key=len, reverse=True)
@@ -184,8 +185,9 @@ def bpe_encoder(spark: SparkSession, vocabulary: Vocabulary):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for b in batches:
-            slices = (b.slice(i, SLICE).to_pylist() for i in range(0, len(b), SLICE))
-            yield pa.array(chain.from_iterable(encoder.encode([t or "" for t in s]) for s in slices), pa.binary())
+            for i in range(0, len(b), SLICE):
+                texts = b.slice(i, SLICE).to_pylist()
+                yield pa.array(encoder.encode([t or "" for t in texts]), pa.binary())
 
     return encode
 
@@ -202,7 +204,8 @@ def bpe_decoder(spark: SparkSession, vocabulary: Vocabulary):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = shared.value
         for b in batches:
-            packed = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in b)
-            yield pa.array((" ".join([tokens[i] for i in ids if i in tokens]) for ids in packed), pa.string())
+            for i in range(0, len(b), SLICE):
+                packed = (np.frombuffer(x or b"", "<u4").tolist() for x in b.slice(i, SLICE).to_pylist())
+                yield pa.array([" ".join([tokens[i] for i in ids if i in tokens]) for ids in packed], pa.string())
 
     return decode
