@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 # Texts and leaves of trees that a worker handles at a time, and words that it remembers.
-SLICE, LEAVES, CACHED = 200, 1 << 20, 250_000
+SLICE, LEAVES, CACHED = 200, 1 << 20, 500_000
 NO_PAIR = np.iinfo(np.int64).max
 
 
