@@ -8,6 +8,8 @@ parsed with their written offset and bucketed on epoch microseconds.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from loglens.functions.patterns import (
     HTTP11_STATUS_PATTERN,
     LOG_TIME_FORMAT,
     PRODUCT_URL_PATTERN,
+    REFERER_PATTERN,
     UNIX_LINES,
 )
 
@@ -178,3 +181,36 @@ def utc_log_time(ts: Column | str) -> Column:
     """
     wall = F.convert_timezone(None, F.lit("UTC"), col_of(ts))
     return F.concat(F.date_format(wall, "dd/MMM/yyyy:HH:mm:ss"), F.lit(" +0000"))
+
+
+def referer(line: Column | str) -> Column:
+    """The page that a request came from; NULL for a line that has none, an empty one or '-'."""
+    text = F.regexp_extract(col_of(line), UNIX_LINES + REFERER_PATTERN, 1)
+    return F.nullif(F.nullif(text, F.lit("")), F.lit("-"))
+
+
+def query_value(url: Column | str, name: str) -> Column:
+    """The first value of parameter ``name`` in a URL's query string, as written; NULL without one."""
+    u = col_of(url)
+    query = F.when(F.contains(u, F.lit("?")), F.substring(u, F.instr(u, "?") + 1, F.length(u)))
+    values = F.filter(F.split(query, "&"), lambda part: part.startswith(f"{name}="))
+    return F.substring(F.get(values, F.lit(0)), len(name) + 2, F.length(u))
+
+
+def decode_form(text: Column | str) -> Column:
+    """A form value with '+' and %XX decoded as UTF-8; one that can't be decoded stays as written."""
+    t = col_of(text)
+    decoded = F.try_url_decode(t)
+    # The decoder puts U+FFFD in place of bytes that aren't UTF-8, but the value may also hold that character itself.
+    marks = F.regexp_count(t, F.lit("(?i)%EF%BF%BD|\uFFFD"))
+    broken = t.rlike("%(?![0-9A-Fa-f]{2})") | (F.regexp_count(decoded, F.lit("\uFFFD")) != marks)
+    return F.when(decoded.isNull() | broken, t).otherwise(decoded)
+
+
+def keyed_digest(text: Column | str, secret: str) -> Column:
+    """HMAC-SHA256 of a text under a secret key, in lower-case hex."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    padded = lambda byte: F.lit(bytes(k ^ byte for k in key))
+    inner = F.sha2(F.concat(padded(0x36), F.encode(col_of(text), "UTF-8")), 256)
+    return F.sha2(F.concat(padded(0x5C), F.unhex(inner)), 256)

@@ -10,6 +10,9 @@ ACCESS_LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^\s"]+)" ([0-9]{3}) ([0-9]+|-)(?: .*)?$'
 )
 
+# The referer of a combined-format line: what stands in quotes one space after the size.
+REFERER_PATTERN = r'^\S+ \S+ \S+ \[[^\]]+\] "\S+ \S+ [^\s"]+" [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
+
 # First product URL anywhere in a line (a referer may hold it): group 1 is the
 # first segment after /products/ (the category), group 2 the id digits, which
 # must follow '?id=' directly.

@@ -20,6 +20,7 @@ from loglens.operators.batching import (
     error_requests,
     with_http11_status,
 )
+from loglens.operators.incidents import spike_impact, threshold_tradeoff
 from loglens.operators.parsing import valid_requests
 from loglens.operators.timeseries import ewma_by_code, window_grid_counts
 from loglens.plans._sql import LINES, PARSED, window_start
@@ -233,3 +234,33 @@ per_window AS (
 )
 SELECT w.window_start, w.error_code, w.error_count, w.servers_with_errors, w.top_server, w.top_n / w.error_count AS top_server_share
 FROM per_window w JOIN alert_rules r ON r.error_code = w.error_code WHERE w.error_count >= r.threshold"""
+
+
+def error_spike_impact(spark: SparkSession, data_dir: str, duration: str = "5 minutes") -> DataFrame:
+    """How many clients each error spike hit, and how many of them never came back."""
+    return spike_impact(valid_requests(_lines(spark, data_dir)), _rules(spark, data_dir), duration)
+
+
+ERROR_SPIKE_IMPACT_SQL = f"""WITH {PARSED},
+hot AS (
+  SELECT error_code, {window_start('ts', 300)} AS w FROM valid JOIN alert_rules ON status = error_code
+  GROUP BY error_code, threshold, w HAVING count(*) >= threshold
+),
+runs AS (SELECT *, w - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY error_code ORDER BY w) AS run FROM hot),
+spikes AS (SELECT error_code, min(w) AS incident_start, max(w) + INTERVAL 5 MINUTE AS incident_end FROM runs GROUP BY error_code, run),
+visits AS (SELECT client_ip, status, ts AT TIME ZONE 'UTC' AS seen_at, max(ts AT TIME ZONE 'UTC') OVER (PARTITION BY client_ip) AS last_at FROM valid)
+SELECT error_code, incident_start, incident_end, count(*) AS error_count, count(DISTINCT client_ip) AS client_count,
+       count(DISTINCT client_ip) FILTER (WHERE last_at < incident_end) AS lost_client_count
+FROM spikes JOIN visits ON status = error_code AND seen_at >= incident_start AND seen_at < incident_end GROUP BY ALL"""
+
+
+def alert_threshold_tradeoff(spark: SparkSession, data_dir: str, duration: str = "5 minutes") -> DataFrame:
+    """For every possible alert threshold, the alerts that the log would have raised and the errors they cover."""
+    return threshold_tradeoff(error_counts_by_window(spark, data_dir, duration))
+
+
+ALERT_THRESHOLD_TRADEOFF_SQL = f"""WITH counts AS ({ERROR_COUNTS_BY_WINDOW_SQL}),
+thresholds AS (SELECT DISTINCT error_code, error_count AS threshold FROM counts)
+SELECT error_code, threshold, count(*) FILTER (WHERE error_count >= threshold) AS alert_count,
+       sum(error_count) FILTER (WHERE error_count >= threshold) / sum(error_count) AS error_share
+FROM thresholds JOIN counts USING (error_code) GROUP BY ALL"""

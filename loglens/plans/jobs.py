@@ -89,17 +89,20 @@ def top_products_job(
     data_source: str | None = None,
     target: str | None = None,
     log_path: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rank the ten most requested products of the log and replace the stored top-products report.
 
     Reads the log table of ``data_dir``, or, with ``log_path``, raw text log
-    files (blank lines included).
+    files (blank lines included).  The report goes to any store that Spark can
+    write: ``fmt`` and ``options`` are those of its connector.
     """
     target = target or run_dir(spark, "top-products")
     lines = _log_lines(spark, data_dir, log_path)
     source = data_source or log_path or table_path(data_dir, "log_lines")
-    run_top_products(lines, target, source, k, as_of)
-    return read_results(spark, target, TOP_PRODUCTS_REPORT)
+    run_top_products(lines, target, source, k, as_of, fmt, options)
+    return read_results(spark, target, TOP_PRODUCTS_REPORT, fmt, options)
 
 
 # Reference result with ``as_of`` pinned to 2024-03-07 and the label 'log_lines'.
@@ -119,6 +122,8 @@ def run_batch_error_alerts(
     as_of: dt.datetime | None = None,
     reset: bool = False,
     report_target: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> dict[str, object]:
     """Cut ``lines`` into batches of ``size`` in file order, alert per batch, append to the store.
 
@@ -138,10 +143,10 @@ def run_batch_error_alerts(
     stored = read_results(spark, report_target, per_batch.schema)
     stamped = with_detection_time(explode_rule_counts(stored, rules, ["batch_number"]), as_of)
     alerts = threshold_alerts(stamped, as_of, F.col("batch_number"))
-    append_alerts(alerts.withColumn("data_source", F.lit(data_source)), target, reset=reset)
+    append_alerts(alerts.withColumn("data_source", F.lit(data_source)), target, fmt, options, reset)
 
     report = stored.agg(F.count(F.lit(1)).alias("batches"), F.count_if("has_errors").alias("batches_with_errors")).first()
-    totals = alert_summary(read_results(spark, target, ALERT_HISTORY)).first()
+    totals = alert_summary(read_results(spark, target, ALERT_HISTORY, fmt, options)).first()
     summary = {
         "batches": int(report["batches"]),
         "batches_with_errors": int(report["batches_with_errors"]),
@@ -168,20 +173,25 @@ def batch_error_alerts_job(
     data_source: str | None = None,
     log_path: str | None = None,
     report_target: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The line-count detector: alerts per batch of ``size`` lines, appended to the alert store.
 
     Reads the log table of ``data_dir``, or, with ``log_path``, raw text log
     files numbered line by line in file order.  Stores a report of all batches
-    at ``report_target``.  Returns this run's alerts as stored.
+    at ``report_target``.  ``fmt`` and ``options`` are those of the alert store's
+    connector.  Returns this run's alerts as stored.
     """
     as_of = in_utc(as_of or _utc_now())
+    # Many stores keep milliseconds only, and this run's alerts are found by their time.
+    as_of = as_of.replace(microsecond=as_of.microsecond // 1000 * 1000)
     target = target or run_dir(spark, "alert-store")
     source = data_source or log_path or table_path(data_dir, "log_lines")
     rules = load_rules(read_table(spark, data_dir, "alert_rules"))
     lines = _log_lines(spark, data_dir, log_path)
-    run_batch_error_alerts(lines, rules, target, source, size, as_of, reset, report_target)
-    stored = read_results(spark, target, ALERT_HISTORY)
+    run_batch_error_alerts(lines, rules, target, source, size, as_of, reset, report_target, fmt, options)
+    stored = read_results(spark, target, ALERT_HISTORY, fmt, options)
     return stored.where((F.col("data_source") == source) & (F.col("detected_at") == F.lit(as_of))).select(*ALERT_COLUMNS)
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.patterns import LOG_TOPIC
-from loglens.sources.workspace import folders_in, path_exists
+from loglens.sources.workspace import folders_in, path_exists, run_dir
+
+# Formats that keep a table as files in a folder; all others are taken for databases.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 
 def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
@@ -34,8 +37,8 @@ def current_version(spark: SparkSession, target: str) -> str:
     return target
 
 
-def replace_table(df: DataFrame, target: str) -> DataFrame:
-    """Replace the Parquet table at ``target`` by ``df``, which may be computed from it; return it as stored.
+def replace_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Replace the table of files at ``target`` by ``df``, which may be computed from it; return it as stored.
 
     The rows go to a new version beside the old one.  Readers (``current_version``) switch to
     it when Spark marks the write as successful, so one that fails midway leaves the table as
@@ -44,8 +47,24 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     spark = df.sparkSession
     number = max((int(v[1:]) for v in _versions(spark, target)), default=0) + 1
     path = f"{target}/v{number:09d}"
-    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return read_results(spark, path, df.schema, fmt, options)
+
+
+def replace_store(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Replace what a table holds, in files or a database, by ``df``; return it as stored.
+
+    Files get a new version (``replace_table``).  For a database the rows are computed and stored under the
+    checkpoint folder first, so a failing computation leaves its table alone; whether a write that fails midway
+    does is up to the connector and its options.
+    """
+    if fmt in FILE_FORMATS:
+        return replace_table(df, target, fmt, options)
+    spark = df.sparkSession
+    staged = replace_table(df, run_dir(spark, "staged"))
+    write_snapshot(staged, target, fmt, options)
+    return read_results(spark, target, df.schema, fmt, options)
 
 
 def append_alerts(
