@@ -193,9 +193,10 @@ def window_alert_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     Many servers with errors point to a shop-wide incident, one server with
     most of them to a bad host.  Errors are counted per (window, code,
     server) first, a small table, and the alert windows then summarised;
-    ``top_server`` has the most errors (ties to the smaller name).
+    ``top_server`` has the most errors (ties to the smaller name).  A code with
+    several rules alerts from the lowest threshold on.
     """
-    rules = _rules(spark, data_dir)
+    rules = one_rule_per_code(_rules(spark, data_dir))
     codes = [r.error_code for r in rules]
     thresholds = F.create_map(*[x for r in rules for x in (F.lit(r.error_code), F.lit(r.threshold))])
     server = F.regexp_extract("file_path", r"([^/]+)/[^/]+/[^/]+$", 1)

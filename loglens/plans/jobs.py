@@ -30,7 +30,7 @@ from loglens.operators.parsing import format_access_log, parse_access_log, valid
 from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
 from loglens.plans._sql import PARSED, PRODUCTS, utc
 from loglens.sources.schemas import ALERT_COLUMNS, ALERT_HISTORY, PARSED_LOG, TOP_PRODUCTS_REPORT
-from loglens.sources.sinks import append_alerts, kafka_payload, publish_log_lines, read_results, replace_days, write_snapshot
+from loglens.sources.sinks import append_alerts, kafka_payload, publish_log_lines, read_results, read_store, replace_days, replace_store, write_snapshot
 from loglens.sources.files import read_log_lines
 from loglens.sources.tables import read_table, table_path
 from loglens.sources.workspace import run_dir
@@ -75,7 +75,7 @@ def run_top_products(
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
     report = product_report(top_products(counts, k), data_source, as_of or _utc_now())
-    write_snapshot(report, target, fmt, options)
+    replace_store(report, target, fmt, options)
     metrics = {k_: int(v) for k_, v in seen.get.items()}
     log.info("top products: %s lines, %s product requests", metrics["line_count"], metrics["product_request_count"])
     return metrics
@@ -102,7 +102,7 @@ def top_products_job(
     lines = _log_lines(spark, data_dir, log_path)
     source = data_source or log_path or table_path(data_dir, "log_lines")
     run_top_products(lines, target, source, k, as_of, fmt, options)
-    return read_results(spark, target, TOP_PRODUCTS_REPORT, fmt, options)
+    return read_store(spark, target, TOP_PRODUCTS_REPORT, fmt, options)
 
 
 # Reference result with ``as_of`` pinned to 2024-03-07 and the label 'log_lines'.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.alerts import load_rules
+from loglens.operators.alerts import load_rules, one_rule_per_code
 from loglens.operators.models import CLIENT_FEATURES, client_features, cluster_clients, hourly_thresholds, one_step_forecast
 from loglens.operators.parsing import valid_requests
 from loglens.operators.timeseries import ewma_by_code, window_grid_counts
@@ -22,10 +22,10 @@ def learned_error_thresholds(spark: SparkSession, data_dir: str, k: float = 4.0)
     """Per watched code and UTC hour of day, a threshold for five-minute counts learned from past windows.
 
     Next to it are the statistics it rests on and the fixed rule threshold it
-    would replace.
+    would replace, the lowest one of its code.
     """
     series, rules = _series(spark, data_dir)
-    fixed = F.create_map(*[x for r in rules for x in (F.lit(r.error_code), F.lit(r.threshold))])
+    fixed = F.create_map(*[x for r in one_rule_per_code(rules) for x in (F.lit(r.error_code), F.lit(r.threshold))])
     learned = hourly_thresholds(series, k)
     return learned.select(
         F.col("error_code").cast("int").alias("error_code"),

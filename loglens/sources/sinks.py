@@ -67,6 +67,13 @@ def replace_store(df: DataFrame, target: str, fmt: str = "parquet", options: dic
     return read_results(spark, target, df.schema, fmt, options)
 
 
+def read_store(
+    spark: SparkSession, target: str, schema: T.StructType | str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a table that ``replace_store`` wrote: its newest finished version, or what the database holds."""
+    return read_results(spark, current_version(spark, target) if fmt in FILE_FORMATS else target, schema, fmt, options)
+
+
 def append_alerts(
     alerts: DataFrame,
     target: str,
@@ -80,7 +87,7 @@ def append_alerts(
 
 
 def read_results(
-    spark: SparkSession, target: str, schema: T.StructType, fmt: str = "parquet", options: dict[str, str] | None = None
+    spark: SparkSession, target: str, schema: T.StructType | str, fmt: str = "parquet", options: dict[str, str] | None = None
 ) -> DataFrame:
     """Read a stored report or alert store back with its declared schema."""
     return spark.read.schema(schema).format(fmt).options(**(options or {})).load(target)
@@ -100,20 +107,19 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], fm
 def replace_days(df: DataFrame, target: str, day: str, in_range: Column) -> DataFrame:
     """Replace the date partitions ``day`` in ``in_range`` by ``df``, and return the whole table.
 
-    A stored day of the range that ``df`` has no rows for is emptied, too: its partition
-    gets one row of NULLs, which reading leaves out.
+    A stored day of the range that ``df`` has no rows for is emptied, too.
     """
     spark = df.sparkSession
-    names = [c for c in df.columns if c != day]
     schema = ", ".join(f"{c} {t}" for c, t in df.dtypes)
     read = lambda: spark.read.schema(schema).parquet(target)
+    gone = []
     if path_exists(spark, target):
-        days = [r[0] for r in read().where(in_range).select(day).distinct().collect()]
-        stored = spark.createDataFrame([(d,) for d in days], f"{day} date")
-        gone = stored.join(df.select(day).distinct(), day, "left_anti")
-        df = df.unionByName(gone, allowMissingColumns=True)
+        stored = read().where(in_range).select(day).distinct()
+        gone = [r[0] for r in stored.join(df.select(day).distinct(), day, "left_anti").collect()]
     overwrite_partitions(df, target, [day])
-    return read().where(~F.forall(F.array(*[F.col(c).isNull() for c in names]), lambda x: x))
+    for emptied in gone:
+        df.limit(0).drop(day).write.mode("overwrite").parquet(f"{target}/{day}={emptied}")
+    return read()
 
 
 def kafka_payload(lines: DataFrame, line: str = "line", topic: str = LOG_TOPIC) -> DataFrame:

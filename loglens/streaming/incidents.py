@@ -18,7 +18,7 @@ from loglens.functions.columns import floor_time
 from loglens.operators.alerts import Rule, code_count_columns, explode_rule_counts, one_rule_per_code
 from loglens.operators.incidents import incident_state, incidents
 from loglens.operators.traffic import interval_seconds
-from loglens.sources.sinks import overwrite_partitions, write_snapshot
+from loglens.sources.sinks import overwrite_partitions, replace_store, write_snapshot
 from loglens.sources.workspace import path_exists
 
 log = logging.getLogger("loglens.incidents")
@@ -102,7 +102,7 @@ def incident_writer(
         if not changes.isEmpty():
             overwrite_partitions(changes, f"{work_dir}/changes", ["batch_id"])
         if batch_id == 0 or path_exists(spark, f"{work_dir}/changes/batch_id={batch_id}"):
-            write_snapshot(current_incidents(spark, work_dir), target, fmt, options)
+            replace_store(current_incidents(spark, work_dir), target, fmt, options)
         changes.unpersist()
         windows.unpersist()
 

@@ -14,7 +14,7 @@ from loglens.operators.batching import assign_batches
 from loglens.plans.jobs import run_batch_error_alerts, run_top_products
 from loglens.sources.files import read_log_lines
 from loglens.sources.schemas import ALERT_HISTORY, TOP_PRODUCTS_REPORT
-from loglens.sources.sinks import append_alerts, overwrite_partitions, read_results, write_snapshot
+from loglens.sources.sinks import append_alerts, overwrite_partitions, read_results, read_store, write_snapshot
 
 AS_OF = dt.datetime(2024, 3, 7, 0, 0, 30, tzinfo=dt.timezone.utc)
 RULES = list(DEFAULT_RULES)
@@ -112,7 +112,7 @@ def test_top_products_from_raw_text_files(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="report-"), "top")
     metrics = run_top_products(read_log_lines(spark, folder), target, "files", 10, AS_OF)
     assert metrics == {"line_count": 4, "product_request_count": 3}
-    report = [(r.rank, r.product_id, r.product_category, r.request_count, r.analysis_date) for r in read_results(spark, target, TOP_PRODUCTS_REPORT).orderBy("rank").collect()]
+    report = [(r.rank, r.product_id, r.product_category, r.request_count, r.analysis_date) for r in read_store(spark, target, TOP_PRODUCTS_REPORT).orderBy("rank").collect()]
     assert report == [(1, "7", "soap", 2, "2024-03-07"), (2, "2", "bath", 1, "2024-03-07")]
 
 
