@@ -58,7 +58,8 @@ class ProjectionIndex:
                 low, high = np.array(ends).T
                 new = np.flatnonzero(fresh & (hits >= THRESHOLD))
             fresh[new] = False
-            found, scores = np.append(found, new), np.append(scores, self.vectors[new] @ query)
+            # Summed row by row: a matrix product may add copies of one vector in different orders.
+            found, scores = np.append(found, new), np.append(scores, (self.vectors[new] * query).sum(axis=1))
             if len(found) > k:
                 best = np.argpartition(-scores, k - 1)
                 keep = scores >= scores[best[k - 1]]

@@ -40,3 +40,14 @@ def test_ties_odd_vectors_and_few_candidates(spark):
     out = nearest_neighbours(frame, frame.where("vec_id in (0, 4, 5, 10)"), 20).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in out] == [(0, 1, 3, 2.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0)]
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_copies_of_a_long_vector_come_in_order(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((400, 333)).astype(np.float32)
+    vectors[rng.permutation(400)[:60]] = vectors[7]
+    copies = np.flatnonzero((vectors == vectors[7]).all(axis=1))
+    frame = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(vectors)], SCHEMA)
+    out = nearest_neighbours(frame, frame.where("vec_id = 7"), 40, block=150).orderBy("rank").collect()
+    assert [r["vec_id"] for r in out] == [i for i in copies.tolist() if i != 7][:40]
+    assert len({r["score"] for r in out}) == 1
