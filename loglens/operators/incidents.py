@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import floor_time
 from loglens.operators.alerts import Rule, code_count_columns, explode_rule_counts, one_rule_per_code
 from loglens.operators.traffic import interval_seconds
+from loglens.sources.sinks import kept
 
 
 def incidents(window_counts: DataFrame, duration: str = "5 minutes") -> DataFrame:
@@ -52,6 +53,7 @@ def spike_impact(requests: DataFrame, rules: list[Rule], duration: str = "5 minu
     rules = one_rule_per_code(rules)
     end = (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end")
     visits = requests.groupBy("client_ip", floor_time("ts", seconds).alias("window_start")).agg(*code_count_columns(rules), F.max("ts").alias("last_ts"))
+    visits = kept(visits, "client-visits")
     counts = explode_rule_counts(visits, rules, ["client_ip", "window_start"]).where("error_count > 0")
     windows = counts.groupBy("window_start", "error_code", "threshold", "severity").agg(F.sum("error_count").alias("error_count"))
     spikes = incidents(windows.select("*", end), duration)

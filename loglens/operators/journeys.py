@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import floor_time
 from loglens.operators.products import PRODUCT_KEY
 from loglens.operators.traffic import interval_seconds
+from loglens.sources.sinks import kept
 
 SESSION = ["client_ip", "session"]
 
@@ -24,6 +25,7 @@ def session_activity(requests: DataFrame, keys: list[str], gap: str = "30 minute
     parts = requests.groupBy("client_ip", floor_time("ts", seconds).alias("_slot"), *keys).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+    parts = kept(parts, "session-activity")
     slots = parts.groupBy("client_ip", "_slot").agg(F.min("first_ts").alias("_first"), F.max("last_ts").alias("_last"))
     in_order = Window.partitionBy("client_ip").orderBy("_slot")
     pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))

@@ -25,6 +25,16 @@ def write_snapshot(df: DataFrame, target: str, fmt: str = "parquet", options: di
     df.write.format(fmt).mode("overwrite").options(**(options or {})).save(target)
 
 
+def kept(df: DataFrame, job: str) -> DataFrame:
+    """Store rows that a query needs more than once under the checkpoint folder, and read them from there.
+
+    Spark would otherwise compute them again for each use, from parsing the log on.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _versions(spark: SparkSession, target: str) -> list[str]:
     return [f for f in folders_in(spark, target) if re.fullmatch(r"v\d{9}", f)]
 
