@@ -33,23 +33,28 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
-def write_arrays(folder: str, batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """Write rows sorted by ``key`` as one file per column; describe them as ``FILE_TYPE``.
+def write_arrays(folder: str, rows: pd.DataFrame) -> pd.DataFrame:
+    """Write rows sorted by ``key``; describe the files as ``FILE_TYPE``.
 
-    Names are new for every attempt, so a task that runs twice harms nothing.
+    Few rows have values of their own.  So one file holds the keys, one for each other
+    column the different values, and ``at`` which of those a key has, in as few bytes as
+    number them.  Names are new for every attempt, so a task that runs twice harms nothing.
     """
+    if not len(rows):
+        return pd.DataFrame({"file": [], "first": [], "last": []})
     fs, path = file_system(folder)
     fs.create_dir(path, recursive=True)
-    name, first, last, outs = f"{path}/{uuid.uuid4().hex}", None, None, {}
-    for batch in batches:
-        if len(batch):
-            first, last = batch["key"].iloc[0] if first is None else first, batch["key"].iloc[-1]
-            for c in batch.columns:
-                outs[c] = outs.get(c) or fs.open_output_stream(f"{name}.{c}")
-                outs[c].write(np.ascontiguousarray(batch[c]))
-    for out in outs.values():
-        out.close()
-    return pd.DataFrame({"file": [name], "first": [first], "last": [last]} if outs else {"file": [], "first": [], "last": []})
+    name, values = f"{path}/{uuid.uuid4().hex}", rows.drop(columns="key")
+    at = np.zeros(len(rows), np.int64)
+    for c in values:
+        codes, different = pd.factorize(values[c])
+        at = pd.factorize(at * len(different) + codes)[0]
+    new = np.flatnonzero(np.diff(np.maximum.accumulate(at), prepend=-1))
+    arrays = {"key": rows["key"], "at": at.astype(np.min_scalar_type(len(new)))} | {c: values[c].iloc[new] for c in values}
+    for c, array in arrays.items():
+        with fs.open_output_stream(f"{name}.{c}") as out:
+            out.write(np.ascontiguousarray(array))
+    return pd.DataFrame({"file": [name], "first": rows["key"].iloc[:1].to_numpy(), "last": rows["key"].iloc[-1:].to_numpy()})
 
 
 @lru_cache(maxsize=4096)
@@ -84,8 +89,10 @@ class HashArrays:
             at = np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)
             hit = stored[at] == wanted[a:b]
             there[a:b] |= hit
+            which = _mapped(self.folder, f"{name}.at", "uint8")
+            which = which.view(f"uint{8 * len(which) // len(stored)}")[at[hit]]
             for value, c in zip(values, columns):
-                value[a:b][hit] = _mapped(self.folder, f"{name}.{c}", self.types[c])[at[hit]]
+                value[a:b][hit] = _mapped(self.folder, f"{name}.{c}", self.types[c])[which]
         return [there[back], *(v[back] for v in values)]
 
 
@@ -103,6 +110,6 @@ def hash_arrays(frame: DataFrame, types: dict[str, str], job: str) -> HashArrays
     ordered = stored(frame, job).repartitionByRange("key").sortWithinPartitions("key")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield write_arrays(folder, (b.astype({"key": "int64"} | types) for b in batches))
+        yield write_arrays(folder, pd.concat([pd.DataFrame(columns=["key", *types]), *batches]).astype({"key": "int64"} | types))
 
     return described(folder, ordered.mapInPandas(write, FILE_TYPE).collect(), types)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 START, END = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")
 
 SLICE, SUMMED = 500, 2_000_000  # texts hashed, and n-grams summed at a time before the shuffle
-OUT_TYPE = "kind string, bucket int, width int, data binary, file string, first long, last long, tally array<long>"
+RANGE_BYTES = 8 << 20  # of text, whose n-grams one task merges
+PACKED = "bucket int, width int, words int, data binary"
+OUT_TYPE = f"kind string, {PACKED}, file string, first long, last long, tally array<long>"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -34,11 +37,11 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 
 def ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every token and its contexts, and each text's number of tokens.
+    """Hashes of every token and the words before it, and each text's number of tokens.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, then one
     end; NULL texts have the end alone.  The last row holds the tokens, those above it
-    the contexts of one word, two words and so on upwards.
+    the word before each, the one before that and so on upwards.
     """
     digest, parts, sizes = xxhash.xxh64_intdigest, [np.zeros(0, np.uint64)], []
     for text in texts:
@@ -50,44 +53,74 @@ def ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
         sizes.append(len(words) + 1)
     tokens, sizes = np.concatenate(parts), np.array(sizes, np.int64)
     at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1) * (order - 1), sizes)
-    rows = [tokens[at]]
-    for n in range(1, order):
-        rows.insert(0, tokens[at - 1] if n == 1 else _mixed(rows[0] * _MIX + tokens[at - n]))
-    return np.stack(rows), sizes
+    return np.stack([tokens[at - n] for n in range(order - 1, -1, -1)]), sizes
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
+def _contexts(grams: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the contexts of one word, two words and so on."""
+    out = [grams[-2]] if len(grams) > 1 else []
+    for words in grams[-3::-1]:
+        out.append(_mixed(out[-1] * _MIX + words))
+    return out
+
+
+def _keys(tokens: np.ndarray, context: np.ndarray | None = None) -> np.ndarray:
     """Sorting keys of n-grams; those of one context lie near each other."""
-    if len(grams) == 1:
-        return grams[0].view(np.int64)
+    if context is None:
+        return tokens.view(np.int64)
     top = np.uint64(0xFFFF << 48)
-    return ((grams[0] & top) | (_mixed(grams[0] * _MIX + grams[-1]) >> np.uint64(16))).view(np.int64)
+    return ((context & top) | (_mixed(context * _MIX + tokens) >> np.uint64(16))).view(np.int64)
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams in the order of their keys, with summed counts (without any, each row is one)."""
-    keys = _keys(grams)
+def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct n-grams, these, and summed counts (without any, each row is one)."""
+    keys = _keys(grams[-1], *_contexts(grams)[-1:])
     order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     if counts is None:
-        grams, times = grams[:, order[starts]], np.diff(starts, append=len(order))
-        return grams, np.stack([times, times])
-    return grams[:, order[starts]], np.add.reduceat(counts[:, order], starts, axis=1) if len(starts) else counts
+        times = np.diff(starts, append=len(order))
+        sums = np.stack([times, times])
+    else:
+        sums = np.add.reduceat(counts[:, order], starts, axis=1) if len(starts) else counts
+    return keys[starts], grams[:, order[starts]], sums
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then their next bytes and so on, most of which are zero."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
 def _packed(grams: np.ndarray, counts: np.ndarray | None, buckets: int) -> pd.DataFrame:
-    """One row for each range of keys, with its n-grams and counts as bytes."""
-    grams, counts = _summed(grams, counts)
-    bucket = ((_keys(grams) >> 48) + 32768) * buckets >> 16
-    edges = np.searchsorted(bucket, np.arange(buckets + 1))
-    rows = [(k, len(grams), grams[:, a:b].tobytes() + counts[:, a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-    return pd.DataFrame(rows, columns=["bucket", "width", "data"])
+    """One row for each range of keys, with its n-grams and counts as compressed bytes.
+
+    Hashes don't compress, so each word's stands there once, the most frequent first,
+    and the n-grams hold its number.
+    """
+    keys, grams, counts = _summed(grams, counts)
+    edges = np.searchsorted(((keys >> 48) + 32768) * buckets >> 16, np.arange(buckets + 1))
+    rows = []
+    for k, (a, b) in enumerate(zip(edges, edges[1:])):
+        if b > a:
+            codes, words = pd.factorize(grams[:, a:b].ravel())
+            by = np.argsort(-np.bincount(codes))
+            numbers = np.empty(len(by), np.uint32)
+            numbers[by] = np.arange(len(by))
+            data = words[by].tobytes() + _planes(numbers[codes]) + _planes(counts[:, a:b].ravel())
+            rows.append((k, len(grams), len(words), zstandard.compress(data)))
+    return pd.DataFrame(rows, columns=["bucket", "width", "words", "data"])
 
 
 def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    width = int(rows["width"].iloc[0])
-    tables = [np.frombuffer(d, np.uint64).reshape(width + 2, -1) for d in rows["data"]]
-    return np.concatenate([t[:width] for t in tables], 1), np.concatenate([t[width:] for t in tables], 1).view(np.int64)
+    grams, counts = [], []
+    for width, words, data in rows[["width", "words", "data"]].itertuples(index=False):
+        data = np.frombuffer(zstandard.decompress(data), np.uint8)
+        n = (len(data) - 8 * words) // (4 * width + 16)
+        table, numbers, sums = np.split(data, [8 * words, 8 * words + 4 * width * n])
+        whole = lambda planes, kind, size: planes.reshape(size, -1).T.copy().view(kind).reshape(-1, n)
+        grams.append(table.view(np.uint64)[whole(numbers, np.uint32, 4)])
+        counts.append(whole(sums, np.int64, 8))
+    return np.concatenate(grams, 1), np.concatenate(counts, 1)
 
 
 def _tally(counts: np.ndarray) -> list[int]:
@@ -119,13 +152,14 @@ class NgramModel:
         model's.  A token never seen has the chance that the words leave to one more.
         """
         grams, sizes = ngrams(texts, self.order)
+        before = _contexts(grams)
         known, types, raw = self.words.find(grams[-1], "count", "raw")
         discount, vocabulary, total = _discounts(self.tally), int(self.tally[4]), max(1, int(self.tally[5]))
         left = (discount[1:] @ [*self.tally[:2], vocabulary - self.tally[:2].sum()]) / total if vocabulary else 1.0
         p = (types - discount[np.minimum(types, 3)]) / total + left / (vocabulary + 1)
-        for n, (counts, contexts, discount) in enumerate(reversed(self.levels), 1):
-            _, c = counts.find(_keys(grams[-1 - n :]), "count")
-            seen, all_, n1, n2, n3 = contexts.find(grams[-1 - n], "total", "n1", "n2", "n3")
+        for context, (counts, contexts, discount) in zip(before, reversed(self.levels)):
+            _, c = counts.find(_keys(grams[-1], context), "count")
+            seen, all_, n1, n2, n3 = contexts.find(context, "total", "n1", "n2", "n3")
             mass = (c - discount[np.minimum(c, 3)]) + (discount[1] * n1 + discount[2] * n2 + discount[3] * n3) * p
             p = np.where(seen, mass / np.maximum(all_, 1), p)
         base = np.log10((raw + 1) / (self.n_tokens + vocabulary + 1))
@@ -138,12 +172,13 @@ def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
     """Count the n-grams of a whole ``text`` column, for contexts of up to ``order`` - 1 words.
 
     Tasks sum the n-grams of what they read before the shuffle, which moves packed
-    arrays, by ranges of the contexts' hashes; ``spark.sql.shuffle.partitions`` sets how
-    many.  So a frequent context costs as much as it has different followers.  Each level
+    arrays, by ranges of the contexts' hashes, one for every ``RANGE_BYTES`` of text (65,536
+    at most).  So a frequent context costs as much as it has different followers.  Each level
     counts in how many different contexts the next shorter n-grams occur.
     """
     spark = texts.sparkSession
-    buckets, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), run_dir(spark, "ngrams")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, folder = min(65536, 1 + size // RANGE_BYTES), run_dir(spark, "ngrams")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -155,32 +190,33 @@ def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
                     slices = []
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        grams, (counts, raw) = _summed(*_unpacked(rows))
+        keys, grams, (counts, raw) = _summed(*_unpacked(rows))
         tally = _tally(counts) + [int(raw.sum())]
-        values = {"key": _keys(grams), "count": counts} | ({"raw": raw} if len(grams) == 1 else {})
-        out = [write_arrays(folder, iter([pd.DataFrame(values)])).assign(kind="grams", tally=[tally])]
+        values = {"key": keys, "count": counts} | ({"raw": raw} if len(grams) == 1 else {})
+        out = [write_arrays(folder, pd.DataFrame(values)).assign(kind="grams", tally=[tally])]
         if len(grams) > 1:
-            by = np.argsort(grams[0].view(np.int64))
-            context, c = grams[0].view(np.int64)[by], counts[by]
+            context = _contexts(grams)[-1].view(np.int64)
+            by = np.argsort(context)
+            context, c = context[by], counts[by]
             starts = np.flatnonzero(np.diff(context, prepend=~context[:1]))
             sums = {"total": c, "n1": c == 1, "n2": c == 2, "n3": c > 2}
             sums = {k: np.add.reduceat(v.astype(np.int64), starts) for k, v in sums.items()}
-            out.append(write_arrays(folder, iter([pd.DataFrame({"key": context[starts]} | sums)])).assign(kind="contexts"))
+            out.append(write_arrays(folder, pd.DataFrame({"key": context[starts]} | sums)).assign(kind="contexts"))
             out.append(_packed(grams[1:], np.stack([np.ones_like(raw), raw]), buckets).assign(kind="shorter"))
-        columns = ["kind", "bucket", "width", "data", "file", "first", "last", "tally"]
+        columns = ["kind", "bucket", "width", "words", "data", "file", "first", "last", "tally"]
         table = pd.concat([o.astype(object) for o in out]).reindex(columns=columns)
         return table.where(table.notna(), None)
 
-    packed, levels = texts.select("text").mapInPandas(count, "bucket int, width int, data binary"), []
+    packed, levels = texts.select("text").mapInPandas(count, PACKED), []
     for n in range(order, 0, -1):
-        merged = stored(packed.groupBy("bucket").applyInPandas(merge, OUT_TYPE), "ngram-level")
+        merged = stored(packed.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(merge, OUT_TYPE), "ngram-level")
         files = merged.where("kind <> 'shorter'").select("kind", "file", "first", "last", "tally").collect()
         tally = np.sum([np.zeros(7, np.int64), *(r["tally"] for r in files if r["kind"] == "grams")], axis=0)
         types = {"count": "int64"} | ({"raw": "int64"} if n == 1 else {})
         arrays = described(folder, [r for r in files if r["kind"] == "grams"], types)
         sums = described(folder, [r for r in files if r["kind"] == "contexts"], dict.fromkeys(("total", "n1", "n2", "n3"), "int64"))
         levels.append((arrays, sums, _discounts(tally)))
-        packed = merged.where("kind = 'shorter'").select("bucket", "width", "data")
+        packed = merged.where("kind = 'shorter'").select("bucket", "width", "words", "data")
     return NgramModel(order, tuple(levels[:-1]), levels[-1][0], tally, int(tally[6]))
 
 
