@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.hash_arrays import HashArrays, described, write_arrays
-from loglens.llm.storage import stored
 from loglens.sources.workspace import run_dir
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -27,8 +26,9 @@ START, END = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")
 
 SLICE, SUMMED = 500, 2_000_000  # texts hashed, and n-grams summed at a time before the shuffle
 RANGE_BYTES = 8 << 20  # of text, whose n-grams one task merges
-PACKED = "bucket int, width int, words int, data binary"
-OUT_TYPE = f"kind string, {PACKED}, file string, first long, last long, tally array<long>"
+# Either packed n-grams of ``width`` words, or a file of the model; what a kind of row has no use for is empty.
+EMPTY = {"kind": "ngrams", "bucket": 0, "width": 0, "words": 0, "data": b"", "file": "", "first": 0, "last": 0}
+ROW_TYPE = "kind string, bucket int, width int, words int, data binary, file string, first long, last long, tally array<long>"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -86,16 +86,28 @@ def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return keys[starts], grams[:, order[starts]], sums
 
 
+def _rows(part: pd.DataFrame, **same) -> pd.DataFrame:
+    """``part`` with all columns of ``ROW_TYPE``."""
+    tally = same.pop("tally", [])
+    part = part.assign(**{k: v for k, v in (EMPTY | same).items() if k not in part}, tally=[tally] * len(part))
+    return part[[*EMPTY, "tally"]]
+
+
 def _planes(numbers: np.ndarray) -> bytes:
     """The lowest bytes of all numbers, then their next bytes and so on, most of which are zero."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _steps(numbers: np.ndarray) -> np.ndarray:
+    return np.diff(numbers, prepend=numbers.dtype.type(0))
 
 
 def _packed(grams: np.ndarray, counts: np.ndarray | None, buckets: int) -> pd.DataFrame:
     """One row for each range of keys, with its n-grams and counts as compressed bytes.
 
-    Hashes don't compress, so each word's stands there once, the most frequent first,
-    and the n-grams hold its number.
+    Hashes hardly compress, so each word's stands there once, and the n-grams hold its
+    number.  Frequent words have small numbers; words that are equally frequent and
+    n-grams come in order, with only the steps from one to the next stored.
     """
     keys, grams, counts = _summed(grams, counts)
     edges = np.searchsorted(((keys >> 48) + 32768) * buckets >> 16, np.arange(buckets + 1))
@@ -103,23 +115,29 @@ def _packed(grams: np.ndarray, counts: np.ndarray | None, buckets: int) -> pd.Da
     for k, (a, b) in enumerate(zip(edges, edges[1:])):
         if b > a:
             codes, words = pd.factorize(grams[:, a:b].ravel())
-            by = np.argsort(-np.bincount(codes))
+            by = np.lexsort((words, -np.bincount(codes)))
             numbers = np.empty(len(by), np.uint32)
             numbers[by] = np.arange(len(by))
-            data = words[by].tobytes() + _planes(numbers[codes]) + _planes(counts[:, a:b].ravel())
-            rows.append((k, len(grams), len(words), zstandard.compress(data)))
-    return pd.DataFrame(rows, columns=["bucket", "width", "words", "data"])
+            numbers = numbers[codes].reshape(len(grams), -1)
+            order = np.lexsort(numbers[::-1])
+            numbers = numbers[:, order]
+            numbers[0] = _steps(numbers[0])
+            data = [_planes(_steps(words[by])), *map(_planes, numbers), *map(_planes, counts[:, a:b][:, order])]
+            rows.append((k, len(words), zstandard.compress(b"".join(data))))
+    return _rows(pd.DataFrame(rows, columns=["bucket", "words", "data"]), width=len(grams))
 
 
 def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    whole = lambda planes, kind, size: planes.reshape(size, -1).T.copy().view(kind).ravel()
     grams, counts = [], []
     for width, words, data in rows[["width", "words", "data"]].itertuples(index=False):
         data = np.frombuffer(zstandard.decompress(data), np.uint8)
         n = (len(data) - 8 * words) // (4 * width + 16)
         table, numbers, sums = np.split(data, [8 * words, 8 * words + 4 * width * n])
-        whole = lambda planes, kind, size: planes.reshape(size, -1).T.copy().view(kind).reshape(-1, n)
-        grams.append(table.view(np.uint64)[whole(numbers, np.uint32, 4)])
-        counts.append(whole(sums, np.int64, 8))
+        numbers = np.stack([whole(x, np.uint32, 4) for x in numbers.reshape(width, -1)])
+        numbers[0] = np.cumsum(numbers[0], dtype=np.uint32)
+        grams.append(np.cumsum(whole(table, np.uint64, 8), dtype=np.uint64)[numbers])
+        counts.append(np.stack([whole(x, np.int64, 8) for x in sums.reshape(2, -1)]))
     return np.concatenate(grams, 1), np.concatenate(counts, 1)
 
 
@@ -174,7 +192,8 @@ def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
     Tasks sum the n-grams of what they read before the shuffle, which moves packed
     arrays, by ranges of the contexts' hashes, one for every ``RANGE_BYTES`` of text (65,536
     at most).  So a frequent context costs as much as it has different followers.  Each level
-    counts in how many different contexts the next shorter n-grams occur.
+    counts in how many different contexts the next shorter n-grams occur.  Only the names
+    and key ranges of the model's files reach the driver, two for each range and level.
     """
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -190,33 +209,35 @@ def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
                     slices = []
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, grams, (counts, raw) = _summed(*_unpacked(rows))
-        tally = _tally(counts) + [int(raw.sum())]
-        values = {"key": keys, "count": counts} | ({"raw": raw} if len(grams) == 1 else {})
-        out = [write_arrays(folder, pd.DataFrame(values)).assign(kind="grams", tally=[tally])]
-        if len(grams) > 1:
-            context = _contexts(grams)[-1].view(np.int64)
-            by = np.argsort(context)
-            context, c = context[by], counts[by]
-            starts = np.flatnonzero(np.diff(context, prepend=~context[:1]))
-            sums = {"total": c, "n1": c == 1, "n2": c == 2, "n3": c > 2}
-            sums = {k: np.add.reduceat(v.astype(np.int64), starts) for k, v in sums.items()}
-            out.append(write_arrays(folder, pd.DataFrame({"key": context[starts]} | sums)).assign(kind="contexts"))
-            out.append(_packed(grams[1:], np.stack([np.ones_like(raw), raw]), buckets).assign(kind="shorter"))
-        columns = ["kind", "bucket", "width", "words", "data", "file", "first", "last", "tally"]
-        table = pd.concat([o.astype(object) for o in out]).reindex(columns=columns)
-        return table.where(table.notna(), None)
-
-    packed, levels = texts.select("text").mapInPandas(count, PACKED), []
+        packed = rows["kind"] == "ngrams"
+        out = [rows[~packed]]  # files of longer n-grams are passed on
+        if packed.any():
+            keys, grams, (counts, raw) = _summed(*_unpacked(rows[packed]))
+            n, bucket = len(grams), int(rows["bucket"].iloc[0])
+            values = {"key": keys, "count": counts} | ({"raw": raw} if n == 1 else {})
+            tally = _tally(counts) + [int(raw.sum())]
+            out.append(_rows(write_arrays(folder, pd.DataFrame(values)), kind="grams", bucket=bucket, width=n, tally=tally))
+            if n > 1:
+                context = _contexts(grams)[-1].view(np.int64)
+                by = np.argsort(context)
+                context, c = context[by], counts[by]
+                starts = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+                sums = {"total": c, "n1": c == 1, "n2": c == 2, "n3": c > 2}
+                sums = {k: np.add.reduceat(v.astype(np.int64), starts) for k, v in sums.items()}
+                out.append(_rows(write_arrays(folder, pd.DataFrame({"key": context[starts]} | sums)), kind="contexts", bucket=bucket, width=n))
+                out.append(_packed(grams[1:], np.stack([np.ones_like(raw), raw]), buckets))
+        return pd.concat(out)
+
+    rows, levels = texts.select("text").mapInPandas(count, ROW_TYPE), []
+    for _ in range(order):
+        rows = rows.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(merge, ROW_TYPE)
+    files = rows.drop("data").collect()
     for n in range(order, 0, -1):
-        merged = stored(packed.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(merge, OUT_TYPE), "ngram-level")
-        files = merged.where("kind <> 'shorter'").select("kind", "file", "first", "last", "tally").collect()
-        tally = np.sum([np.zeros(7, np.int64), *(r["tally"] for r in files if r["kind"] == "grams")], axis=0)
-        types = {"count": "int64"} | ({"raw": "int64"} if n == 1 else {})
-        arrays = described(folder, [r for r in files if r["kind"] == "grams"], types)
-        sums = described(folder, [r for r in files if r["kind"] == "contexts"], dict.fromkeys(("total", "n1", "n2", "n3"), "int64"))
+        grams, contexts = ([r for r in files if (r["width"], r["kind"]) == (n, kind)] for kind in ("grams", "contexts"))
+        tally = np.sum([np.zeros(7, np.int64), *(r["tally"] for r in grams)], axis=0)
+        arrays = described(folder, grams, {"count": "int64"} | ({"raw": "int64"} if n == 1 else {}))
+        sums = described(folder, contexts, dict.fromkeys(("total", "n1", "n2", "n3"), "int64"))
         levels.append((arrays, sums, _discounts(tally)))
-        packed = merged.where("kind = 'shorter'").select("bucket", "width", "words", "data")
     return NgramModel(order, tuple(levels[:-1]), levels[-1][0], tally, int(tally[6]))
 
 
