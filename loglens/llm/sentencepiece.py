@@ -1,8 +1,9 @@
-"""Encode texts with a SentencePiece BPE vocabulary, and decode them.
+"""Encode texts with a SentencePiece vocabulary, and decode them.
 
 Every distinct word is encoded once, relationally: its substrings are joined to the
-table of pieces, which gives a lattice of the pieces it could be made of, and a fold
-over those in the order of their scores merges characters to pieces.  Texts are then
+table of pieces, which gives a lattice of the pieces it could be made of.  A fold over
+those finds the path with the best score (Viterbi) for a unigram model; for a model of
+byte-pair merges it merges characters in the order of the pieces' scores.  Texts are then
 put together from their words' results, which workers map into memory.
 """
 
@@ -30,25 +31,59 @@ LONGEST = 62
 SLICE, CACHED = 100, 100_000
 
 
+# How much worse than the worst piece a unigram model scores a character that is none.
+UNKNOWN_PENALTY = 10.0
+
+
 class Vocabulary:
-    """The pieces of a model file: ids, merge order and the bytes that unknown characters fall back to."""
+    """The pieces of a model file: ids, scores or merge order, and the bytes that unknown characters fall back to.
 
-    def __init__(self, model_file: str) -> None:
-        from sentencepiece import SentencePieceProcessor
+    Models of type unigram and BPE are taken, if they keep spaces as they are and no piece
+    has one after another character; others raise ``ValueError``.
+    """
 
-        model = SentencePieceProcessor(model_file=model_file)
+    def __init__(self, model_file: str) -> None:
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+        model, settings = SentencePieceProcessor(model_file=model_file), sentencepiece_model_pb2.ModelProto()
+        settings.ParseFromString(model.serialized_model_proto())
+        kinds = settings.trainer_spec
+        self.unigram = kinds.model_type == kinds.UNIGRAM
+        if not self.unigram and kinds.model_type != kinds.BPE:
+            raise ValueError(f"{model_file} holds neither a unigram nor a BPE model")
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.ids = {model.id_to_piece(i): i for i in ids if i not in special and not model.is_byte(i)}
+        normal = settings.normalizer_spec
+        if normal.remove_extra_whitespaces or not normal.add_dummy_prefix or any(SPACE in p.lstrip(SPACE) for p in self.ids):
+            raise ValueError(f"{model_file} changes spaces, or has pieces of several words")
+        self.score = {p: model.get_score(i) for p, i in self.ids.items()} if self.unigram else {}
+        self.unknown_score = min(self.score.values(), default=0.0) - UNKNOWN_PENALTY
         order = {s: n for n, s in enumerate(sorted({model.get_score(i) for i in self.ids.values()}, reverse=True))}
         self.rank = {p: order[model.get_score(i)] for p, i in self.ids.items() if len(p) > 1}
-        self.longest = max(map(len, self.rank), default=1)
+        self.longest = max(map(len, self.ids), default=1)
         self.pieces = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.unknown = model.unk_id()
 
-    def merged(self, word: str) -> list[str]:
+    def split(self, word: str) -> list[str]:
         """The pieces of one word, by the fold that ``word_borders`` does in Spark."""
+        return self._best_path(word) if self.unigram else self._merged(word)
+
+    def _best_path(self, word: str) -> list[str]:
+        best, came = [0.0] + [float("-inf")] * len(word), [0] * (len(word) + 1)
+        for a in range(len(word)):
+            for b in range(a + 1, min(a + self.longest, len(word)) + 1):
+                score = self.score.get(word[a:b], self.unknown_score if b == a + 1 else None)
+                if score is not None and best[a] + score > best[b]:
+                    best[b], came[b] = best[a] + score, a
+        pieces, b = [], len(word)
+        while b:
+            pieces.append(word[came[b] : b])
+            b = came[b]
+        return pieces[::-1]
+
+    def _merged(self, word: str) -> list[str]:
         edges = ((self.rank.get(word[a:b]), b, -a) for a in range(len(word)) for b in range(a + 2, min(a + self.longest, len(word)) + 1))
         border = bytearray(b"\1" * (len(word) + 1))
         for _, b, a in sorted(e for e in edges if e[0] is not None):
@@ -58,15 +93,26 @@ class Vocabulary:
         cuts = [i for i, x in enumerate(border) if x]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
+
 class PieceCodes(dict):
-    """The ids of pieces as packed 32-bit numbers; a character that is no piece has those of its bytes."""
+    """The ids of pieces as packed 32-bit numbers.
+
+    A character that is no piece has those of its bytes, or the unknown id in a model without bytes.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__((p, np.int32(i).tobytes()) for p, i in vocabulary.ids.items())
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        return np.array([self.vocabulary.bytes.get(b, self.vocabulary.unknown) for b in piece.encode()], np.int32).tobytes()
+        v = self.vocabulary
+        return np.array([v.bytes.get(b, v.unknown) for b in piece.encode()] if v.bytes else [v.unknown], np.int32).tobytes()
+
+    def of(self, pieces: list[str]) -> bytes:
+        """The ids of a word's pieces; unknown characters in a row count as one."""
+        if self.vocabulary.bytes:
+            return b"".join([self[p] for p in pieces])
+        return b"".join([self[p] for i, p in enumerate(pieces) if p in self or i == 0 or pieces[i - 1] in self])
 
 
 def default_model() -> str:
@@ -80,10 +126,10 @@ def plain(text: Column) -> Column:
 
 
 def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each distinct word of ``text`` that has pieces to merge, where its pieces meet: ``(key, borders)``.
+    """For each distinct word of ``text`` that has pieces to join, where its pieces meet: ``(key, borders)``.
 
-    Bit i of ``borders`` is set if a piece starts at character i.  A piece of the lattice is
-    taken if both its ends are borders by then, with one border between them; in the order of
+    Bit i of ``borders`` is set if a piece starts at character i.  For a unigram model they
+    are those of the path with the best sum of scores.  Otherwise a piece of the lattice is taken if both its ends are borders by then, with one border between them; in the order of
     scores, then of where pieces end, the shortest first, that gives the merges of byte-pair encoding.
     """
     spark = texts.sparkSession
@@ -95,6 +141,8 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     words = names.select(F.concat(F.lit(SPACE), F.replace("name", F.lit(" "), F.lit(SPACE))).alias("word")).select(F.xxhash64("word").alias("key"), "word")
     # Few bytes, but much work: adaptive execution would put them into too few tasks.
     words = words.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
+    if vocabulary.unigram:
+        return _best_borders(words, vocabulary)
     starts = words.withColumn("a", F.explode(F.expr("sequence(0, char_length(word) - 2)")))
     spans = starts.withColumn("b", F.explode(F.expr(f"sequence(a + 2, least(a + {vocabulary.longest}, char_length(word)))")))
     # The vocabulary is fixed and small, whatever the corpus.
@@ -113,6 +161,31 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.groupBy("key").agg(F.expr("collect_list(edge)").alias("edges")).select("key", F.expr(f"aggregate(sort_array(edges), -1L, {merge})").alias("borders"))
 
 
+def _best_borders(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Viterbi over the lattice of each word.
+
+    The fold takes pieces by where they start.  For every place in the word it holds the best
+    score of a path up to there, and the starts of that path's pieces as bits.  Of equal scores
+    the one with the longest last piece stays.
+    """
+    starts = words.withColumn("a", F.explode(F.expr("sequence(0, char_length(word) - 1)")))
+    spans = starts.withColumn("b", F.explode(F.expr(f"sequence(a + 1, least(a + {vocabulary.longest}, char_length(word)))")))
+    # The vocabulary is fixed and small, whatever the corpus.
+    pieces = F.broadcast(words.sparkSession.createDataFrame(list(vocabulary.score.items()), "piece string, score double"))
+    edges = (
+        spans.withColumn("piece", F.expr("substring(word, a + 1, b - a)"))
+        .join(pieces, "piece", "left")
+        .where("score IS NOT NULL OR b = a + 1")
+        .select("key", F.struct("a", "b", F.coalesce("score", F.lit(vocabulary.unknown_score)).alias("score")).alias("edge"))
+    )
+    none = "named_struct('score', double('-infinity'), 'starts', 0L)"
+    first = f"transform(sequence(0, array_max(edges.b)), i -> if(i = 0, named_struct('score', 0D, 'starts', 0L), {none}))"
+    better = "i = e.b AND s[e.a].score + e.score > x.score"
+    path = "named_struct('score', s[e.a].score + e.score, 'starts', s[e.a].starts | shiftleft(1L, e.a))"
+    fold = f"aggregate(sort_array(edges), {first}, (s, e) -> transform(s, (x, i) -> if({better}, {path}, x)), s -> element_at(s, -1).starts)"
+    return edges.groupBy("key").agg(F.collect_list("edge").alias("edges")).select("key", F.expr(fold).alias("borders"))
+
+
 def _encoded(texts: list[str], codes: PieceCodes, borders: HashArrays, known: dict[str, bytes]) -> list[np.ndarray]:
     words = [(WORD.findall(f" {t}") if "  " in t or t[0] == " " else t.split(" ")) if t else [] for t in texts]
     names = list(set(chain.from_iterable(words)).difference(known))
@@ -120,13 +193,13 @@ def _encoded(texts: list[str], codes: PieceCodes, borders: HashArrays, known: di
     found = borders.find(np.array([xxhash.xxh64_intdigest(w, 42) for w in new], np.uint64).view(np.int64), "borders") if new else ((), ())
     for name, w, there, bits in zip(names, new, *(x.tolist() for x in found) if new else found):
         if len(w) > LONGEST:
-            pieces = codes.vocabulary.merged(w)
+            pieces = codes.vocabulary.split(w)
         elif there:
             cuts = [i for i in range(len(w)) if bits >> i & 1] + [len(w)]
             pieces = [w[a:b] for a, b in zip(cuts, cuts[1:])]
         else:
             pieces = list(w)
-        known[name] = b"".join([codes[p] for p in pieces])
+        known[name] = codes.of(pieces)
     return [np.frombuffer(b"".join(map(known.__getitem__, ws)), np.int32) for ws in words]
 
 

@@ -45,6 +45,41 @@ def test_same_as_library_and_back(spark, model):
     assert docs.select(checked(F.col("text")).alias("e")).where("e.restored").count() == len(rows)
 
 
+def unigram_model(folder, with_bytes):
+    """A small model whose pieces and scores are made up for the test; sums of the scores are exact."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    rng = random.Random(8)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, with_bytes
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    pieces = {SPACE, SPACE * 2, "日本", "本語", "語", "テキスト"} | set("etaoinshrdlu")
+    while len(pieces) < 400:
+        pieces.add(rng.choice(["", SPACE]) + "".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(1, 4))))
+    kinds = model.SentencePiece
+    model.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    for b in range(256 if with_bytes else 0):
+        model.pieces.add(piece=f"<0x{b:02X}>", score=0, type=kinds.BYTE)
+    for p in sorted(pieces):
+        model.pieces.add(piece=p, score=-rng.randint(2**10, 2**13) / 2**10, type=kinds.NORMAL)
+    path = folder / f"unigram-{with_bytes}.model"
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+@pytest.mark.parametrize("with_bytes", [True, False])
+def test_best_paths_of_a_unigram_model(spark, tmp_path, with_bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    path = unigram_model(tmp_path, with_bytes)
+    library, vocabulary = SentencePieceProcessor(model_file=path), Vocabulary(path)
+    texts = [None, "", *odd_texts(), "日本語テキスト" * 40]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    out = docs.select("text", piece_encoder(docs, vocabulary)(F.col("text")).alias("ids")).collect()
+    assert len(out) == len(texts)
+    assert not [r["text"] for r in out if r["ids"] != library.encode(r["text"] or "")]
+
+
 def test_no_texts(spark, model):
     docs = spark.createDataFrame([], SCHEMA)
     assert docs.select(piece_encoder(docs, Vocabulary(model))(F.col("text"))).count() == 0
