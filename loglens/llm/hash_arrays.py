@@ -33,32 +33,38 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+def write_files(folder: str, arrays: dict[str, np.ndarray]) -> str:
+    """Write each array to a file of its own; their common name is new for every attempt, so a task that runs twice harms nothing."""
+    fs, path = file_system(folder)
+    fs.create_dir(path, recursive=True)
+    name = f"{path}/{uuid.uuid4().hex}"
+    for c, array in arrays.items():
+        with fs.open_output_stream(f"{name}.{c}") as out:
+            out.write(np.ascontiguousarray(array))
+    return name
+
+
 def write_arrays(folder: str, rows: pd.DataFrame) -> pd.DataFrame:
     """Write rows sorted by ``key``; describe the files as ``FILE_TYPE``.
 
     Few rows have values of their own.  So one file holds the keys, one for each other
     column the different values, and ``at`` which of those a key has, in as few bytes as
-    number them.  Names are new for every attempt, so a task that runs twice harms nothing.
+    number them.
     """
     if not len(rows):
         return pd.DataFrame({"file": [], "first": [], "last": []})
-    fs, path = file_system(folder)
-    fs.create_dir(path, recursive=True)
-    name, values = f"{path}/{uuid.uuid4().hex}", rows.drop(columns="key")
+    values = rows.drop(columns="key")
     at = np.zeros(len(rows), np.int64)
     for c in values:
         codes, different = pd.factorize(values[c])
         at = pd.factorize(at * len(different) + codes)[0]
     new = np.flatnonzero(np.diff(np.maximum.accumulate(at), prepend=-1))
     arrays = {"key": rows["key"], "at": at.astype(np.min_scalar_type(len(new)))} | {c: values[c].iloc[new] for c in values}
-    for c, array in arrays.items():
-        with fs.open_output_stream(f"{name}.{c}") as out:
-            out.write(np.ascontiguousarray(array))
-    return pd.DataFrame({"file": [name], "first": rows["key"].iloc[:1].to_numpy(), "last": rows["key"].iloc[-1:].to_numpy()})
+    return pd.DataFrame({"file": [write_files(folder, arrays)], "first": rows["key"].iloc[:1].to_numpy(), "last": rows["key"].iloc[-1:].to_numpy()})
 
 
-@lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, dtype: str) -> np.ndarray:
+def map_file(folder: str, name: str, dtype: str) -> np.ndarray:
+    """A file of ``write_files`` as an array that reads only what is touched, where the folder is mounted."""
     fs, _ = file_system(folder)
     if isinstance(fs, pafs.LocalFileSystem):
         return np.memmap(name, dtype, "r")
@@ -68,6 +74,9 @@ def _mapped(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.memmap(local, dtype, "r")
 
 
+_mapped = lru_cache(maxsize=4096)(map_file)
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """The files of one table, in key order, and the types of its columns."""

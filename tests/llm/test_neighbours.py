@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from loglens.llm.neighbours import nearest_neighbours
+from loglens.llm.neighbours import ProjectionIndex, index_files, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -29,7 +29,7 @@ def test_recall(spark):
     grouped = (rng.standard_normal((30, 32))[rng.integers(0, 30, 3000)] + 0.2 * rng.standard_normal((3000, 32))).astype(np.float32)
     grouped[500:1500] = grouped[500]  # one vector that a third of all rows share
     assert recall(spark, spread) >= 0.9
-    assert recall(spark, grouped, block=1000, query_block=50) >= 0.9
+    assert recall(spark, grouped, block=1000) >= 0.9
 
 
 def test_ties_odd_vectors_and_few_candidates(spark):
@@ -51,3 +51,17 @@ def test_copies_of_a_long_vector_come_in_order(spark):
     out = nearest_neighbours(frame, frame.where("vec_id = 7"), 40, block=150).orderBy("rank").collect()
     assert [r["vec_id"] for r in out] == [i for i in copies.tolist() if i != 7][:40]
     assert len({r["score"] for r in out}) == 1
+
+
+def test_most_vectors_of_other_groups_are_not_compared():
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((200, 64))[rng.integers(0, 200, 20_000)] + 0.2 * rng.standard_normal((20_000, 64))
+    longest = np.sqrt((vectors**2).sum(1)).max()
+    index, right = ProjectionIndex(**index_files(np.arange(20_000), vectors, longest), longest=longest), 0
+    for q in range(0, 20_000, 400):
+        ids, scores = index.search(vectors[q], 20, q, np.zeros(0))
+        exact = vectors @ vectors[q]
+        exact[q] = -np.inf
+        right += len(set(ids[np.argsort(-scores)[:20]].tolist()) & set(np.argsort(-exact)[:20].tolist()))
+    assert right >= 0.9 * 20 * 50
+    assert index.compared < 0.1 * 20_000 * 50
