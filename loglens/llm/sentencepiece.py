@@ -134,8 +134,10 @@ def word_borders(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     spark = texts.sparkSession
     text = plain(F.col("text"))
-    # Most words follow a single space; finding only the others by pattern takes half the time.
-    after_more = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(" ( +[^ ]*)"), F.lit(1))
+    # Most words follow a single space; only texts with others are searched by pattern.
+    spaced = F.concat(F.lit(" "), text)
+    more = F.regexp_extract_all(spaced, F.lit(" ( +[^ ]*)"), F.lit(1))
+    after_more = F.when(spaced.contains("  "), more).otherwise(F.array().cast("array<string>"))
     names = texts.select(F.explode(F.concat(F.split(text, " "), after_more)).alias("name"))
     names = names.where(F.char_length("name").between(1, LONGEST - 1)).distinct()
     words = names.select(F.concat(F.lit(SPACE), F.replace("name", F.lit(" "), F.lit(SPACE))).alias("word")).select(F.xxhash64("word").alias("key"), "word")
