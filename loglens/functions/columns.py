@@ -189,6 +189,11 @@ def referer(line: Column | str) -> Column:
     return F.nullif(F.nullif(text, F.lit("")), F.lit("-"))
 
 
+def logged_referer(line: Column | str) -> Column:
+    """The referer field as written; NULL for a line that has none."""
+    return F.get(F.regexp_extract_all(col_of(line), F.lit(UNIX_LINES + REFERER_PATTERN), F.lit(1)), F.lit(0))
+
+
 def query_value(url: Column | str, name: str) -> Column:
     """The first value of parameter ``name`` in a URL's query string, as written; NULL without one."""
     u = col_of(url)
