@@ -30,7 +30,7 @@ from loglens.operators.parsing import format_access_log, parse_access_log, valid
 from loglens.operators.products import PRODUCT_KEY, product_report, product_requests, top_products
 from loglens.plans._sql import PARSED, PRODUCTS, utc
 from loglens.sources.schemas import ALERT_COLUMNS, ALERT_HISTORY, PARSED_LOG, TOP_PRODUCTS_REPORT
-from loglens.sources.sinks import append_alerts, kafka_payload, publish_log_lines, read_results, read_store, replace_days, replace_store, write_snapshot
+from loglens.sources.sinks import append_alerts, kafka_payload, overwrite_partitions, publish_log_lines, read_results, read_store, replace_days, replace_store, write_snapshot
 from loglens.sources.files import read_log_lines
 from loglens.sources.tables import read_table, table_path
 from loglens.sources.workspace import run_dir
@@ -230,7 +230,7 @@ def run_parse_logs(lines: DataFrame, target: str) -> dict[str, int]:
         F.when(F.col("is_valid"), F.lit("requests")).otherwise(F.lit("quarantine")).alias("kind"),
         F.when(F.col("is_valid"), utc_date("ts")).alias("event_date"),
     )
-    routed.write.mode("overwrite").partitionBy("kind", "event_date").parquet(target)
+    overwrite_partitions(routed, target, ["kind", "event_date"], whole=True)
     report = seen.get
     counts = {"valid_lines": int(report.get("valid", 0)), "invalid_lines": int(report.get("invalid", 0))}
     log.info("parsed logs: %s", counts)

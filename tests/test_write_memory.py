@@ -27,7 +27,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("job", ["backfill_parsed_days"])
+@pytest.mark.parametrize("job", ["backfill_parsed_days", "parse_logs_job"])
 def test_no_task_sorts_the_log(sf_small, tmp_path, job):
     subprocess.run([sys.executable, "-c", WRITE, job, sf_small, str(tmp_path)], cwd=Path(__file__).parents[1], check=True, timeout=300)
     (log,) = [f for f in tmp_path.iterdir() if f.is_file() and not f.name.startswith(".")]
