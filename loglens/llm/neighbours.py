@@ -68,7 +68,8 @@ class ProjectionIndex:
         n, radius = len(self.ids), self.radius / GROWTH
         if len(best) >= k:  # a little more than the distance of the last of them
             radius = max(0.01, 1.01 * np.sqrt(max(0.0, 2 - 2 * best.min() / (length * self.longest))))
-        low = high = np.array([np.searchsorted(s, c) for s, c in zip(self.along, centre)])
+        low = high = None
+        unit = (query / length).astype(self.vectors.dtype)
         hits, found, scores = np.zeros(n, np.int32), np.zeros(0, np.int64), np.zeros(0)
         fresh = np.ones(n, bool)
         fresh[slice(*np.searchsorted(self.ids, (own, own + 1)))] = False
@@ -76,13 +77,17 @@ class ProjectionIndex:
             if radius > 2:
                 new = np.flatnonzero(fresh)
             else:
-                ends = [np.searchsorted(s, np.array((c - WIDTH * radius, c + WIDTH * radius), np.float32)) for s, c in zip(self.along, centre)]
-                parts = [x for o, a, b, (c, d) in zip(self.order, low, high, ends) for x in (o[c:a], o[b:d])]
-                hits += np.bincount(np.concatenate(parts), minlength=n)
-                low, high = np.array(ends).T
+                edges = np.column_stack([centre - WIDTH * radius, centre + WIDTH * radius]).astype(np.float32)
+                start, end = np.array([s.searchsorted(e) for s, e in zip(self.along, edges)]).T
+                if low is None:
+                    low = high = start
+                parts = [x for o, a, b, c, d in zip(self.order, low, high, start, end) for x in (o[c:a], o[b:d])]
+                hits += np.bincount(np.concatenate(parts, dtype=np.intp), minlength=n)
+                low, high = start, end
                 new = np.flatnonzero(fresh & (hits >= THRESHOLD))
             fresh[new] = False
             self.compared += len(new)
+            new = new[self._promising(new, unit, np.append(best, scores) / length, k)]
             # Summed row by row: a matrix product may add copies of one vector in different orders.
             found, scores = np.append(found, new), np.append(scores, (self.vectors[new] * query).sum(axis=1))
             together = np.append(best, scores)
@@ -94,6 +99,19 @@ class ProjectionIndex:
                 return self.ids[found], scores
             radius *= GROWTH
 
+    def _promising(self, new: np.ndarray, unit: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
+        """Which of the vectors ``new`` can be among the ``k`` nearest, by products rounded like the vectors.
+
+        These are quick to compute; only what lies within their largest error is left for exact ones.
+        """
+        rough = self.vectors[new] @ unit
+        together = np.append(known, rough)
+        if len(together) <= k:
+            return np.ones(len(new), bool)
+        kind = np.finfo(unit.dtype)
+        error = (len(unit) + 4) * (float(kind.eps) * self.longest + float(kind.tiny))
+        return rough >= np.partition(together, -k)[-k] - 2 * error
+
 
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a vector that is not zero and has only finite components."""

@@ -65,3 +65,19 @@ def test_most_vectors_of_other_groups_are_not_compared():
         right += len(set(ids[np.argsort(-scores)[:20]].tolist()) & set(np.argsort(-exact)[:20].tolist()))
     assert right >= 0.9 * 20 * 50
     assert index.compared < 0.1 * 20_000 * 50
+
+
+def test_few_vectors_are_scored_in_full():
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((5000, 48)).astype(np.float32)
+    vectors[4000:4040] = vectors[3]  # copies, whose rounded products may differ
+    longest = float(np.sqrt((vectors.astype(np.float64) ** 2).sum(1)).max())
+    index = ProjectionIndex(**index_files(np.arange(5000), vectors, longest), longest=longest)
+    for q in (3, 100, 4001):
+        query = vectors[q].astype(np.float64)
+        exact = vectors @ query
+        for known in (np.zeros(0), np.sort(exact)[-8:-3] / np.sqrt(query @ query)):
+            kept = index._promising(np.arange(5000), (query / np.sqrt(query @ query)).astype(np.float32), known, 20)
+            together = np.append(known * np.sqrt(query @ query), exact)
+            assert kept[exact >= np.sort(together)[-20]].all()
+            assert kept.sum() < 100
