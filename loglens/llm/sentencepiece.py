@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -188,17 +189,27 @@ def _best_borders(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.groupBy("key").agg(F.collect_list("edge").alias("edges")).select("key", F.expr(fold).alias("borders"))
 
 
-def _encoded(texts: list[str], codes: PieceCodes, borders: HashArrays, known: dict[str, bytes]) -> list[np.ndarray]:
+@lru_cache(maxsize=65_536)
+def _cuts(borders: int) -> list[slice]:
+    """The pieces between the bits of ``borders``; many words are cut alike."""
+    at = [i for i in range(borders.bit_length()) if borders >> i & 1]
+    return list(map(slice, at, at[1:]))
+
+
+def _encoded(texts: list[str], codes: PieceCodes, borders: HashArrays, known: dict[str, bytes], older: dict[str, bytes]) -> list[np.ndarray]:
+    """The ids of each text; words of ``older`` texts come back to the ``known`` ones when they are met again."""
     words = [(WORD.findall(f" {t}") if "  " in t or t[0] == " " else t.split(" ")) if t else [] for t in texts]
-    names = list(set(chain.from_iterable(words)).difference(known))
+    names = set(chain.from_iterable(words)).difference(known)
+    known.update([(n, older[n]) for n in names if n in older])
+    names = list(names.difference(known))
     new = [SPACE + n.replace(" ", SPACE) for n in names]
     found = borders.find(np.array([xxhash.xxh64_intdigest(w, 42) for w in new], np.uint64).view(np.int64), "borders") if new else ((), ())
     for name, w, there, bits in zip(names, new, *(x.tolist() for x in found) if new else found):
         if len(w) > LONGEST:
             pieces = codes.vocabulary.split(w)
         elif there:
-            cuts = [i for i in range(len(w)) if bits >> i & 1] + [len(w)]
-            pieces = [w[a:b] for a, b in zip(cuts, cuts[1:])]
+            end = 1 << len(w)
+            pieces = [w[c] for c in _cuts(bits & (end - 1) | end)]
         else:
             pieces = list(w)
         known[name] = codes.of(pieces)
@@ -231,15 +242,16 @@ def piece_encoder(texts: DataFrame, vocabulary: Vocabulary, check: bool = False)
     @F.arrow_udf("piece_ids array<int>, restored boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, bytes] = {}
+        older: dict[str, bytes] = {}
         vocabulary, pieces = shared.value
         codes = PieceCodes(vocabulary)
         for b in batches:
             out, back = [np.zeros(0, np.int32)], []
             for i in range(0, len(b), SLICE):
                 if len(known) > CACHED:
-                    known.clear()
+                    known, older = {}, known
                 part = b.slice(i, SLICE).to_pylist()
-                ids = _encoded(part, codes, borders, known)
+                ids = _encoded(part, codes, borders, known, older)
                 out += ids
                 back += [_decoded(x, pieces) == t if check else None for x, t in zip(ids, part)]
             ends = np.cumsum([len(x) for x in out], dtype=np.int32)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus import SCHEMA, made_up_documents
+from loglens.llm import sentencepiece
 from loglens.llm.sentencepiece import SPACE, Vocabulary, default_model, piece_decoder, piece_encoder
 
 
@@ -83,3 +85,10 @@ def test_best_paths_of_a_unigram_model(spark, tmp_path, with_bytes):
 def test_no_texts(spark, model):
     docs = spark.createDataFrame([], SCHEMA)
     assert docs.select(piece_encoder(docs, Vocabulary(model))(F.col("text"))).count() == 0
+
+
+def test_words_met_before_are_not_encoded_again():
+    one, two = (np.array([i], np.int32).tobytes() for i in (1, 2))
+    known, older = {"a": one}, {"b": two, "c": one}
+    ids = sentencepiece._encoded(["a b b"], None, None, known, older)  # has no pieces or borders to encode with
+    assert [x.tolist() for x in ids] == [[1, 2, 2]] and known == {"a": one, "b": two}
