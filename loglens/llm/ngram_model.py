@@ -6,7 +6,7 @@ Spark counts hashed n-grams; every level of the model is a set of sorted hash ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +36,11 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(27))
 
 
-def ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every token and the words before it, and each text's number of tokens.
+def hashed_tokens(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's tokens, after ``order`` - 1 starts, and its number of tokens.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, then one
-    end; NULL texts have the end alone.  The last row holds the tokens, those above it
-    the word before each, the one before that and so on upwards.
+    end; NULL texts have the end alone.
     """
     digest, parts, sizes = xxhash.xxh64_intdigest, [np.zeros(0, np.uint64)], []
     for text in texts:
@@ -51,9 +50,19 @@ def ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
         own[-1] = END
         parts.append(own)
         sizes.append(len(words) + 1)
-    tokens, sizes = np.concatenate(parts), np.array(sizes, np.int64)
+    return np.concatenate(parts), np.array(sizes, np.int64)
+
+
+def with_words_before(tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """The last row holds the tokens, those above it the word before each, the one before that and so on upwards."""
     at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1) * (order - 1), sizes)
-    return np.stack([tokens[at - n] for n in range(order - 1, -1, -1)]), sizes
+    return np.stack([tokens[at - n] for n in range(order - 1, -1, -1)])
+
+
+def ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every token and the words before it, and each text's number of tokens."""
+    tokens, sizes = hashed_tokens(texts, order)
+    return with_words_before(tokens, sizes, order), sizes
 
 
 def _contexts(grams: np.ndarray) -> list[np.ndarray]:
@@ -98,6 +107,11 @@ def _planes(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
+def _whole(planes: np.ndarray, kind: type) -> np.ndarray:
+    """The numbers that ``_planes`` took apart."""
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _steps(numbers: np.ndarray) -> np.ndarray:
     return np.diff(numbers, prepend=numbers.dtype.type(0))
 
@@ -128,16 +142,15 @@ def _packed(grams: np.ndarray, counts: np.ndarray | None, buckets: int) -> pd.Da
 
 
 def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    whole = lambda planes, kind, size: planes.reshape(size, -1).T.copy().view(kind).ravel()
     grams, counts = [], []
     for width, words, data in rows[["width", "words", "data"]].itertuples(index=False):
         data = np.frombuffer(zstandard.decompress(data), np.uint8)
         n = (len(data) - 8 * words) // (4 * width + 16)
         table, numbers, sums = np.split(data, [8 * words, 8 * words + 4 * width * n])
-        numbers = np.stack([whole(x, np.uint32, 4) for x in numbers.reshape(width, -1)])
+        numbers = np.stack([_whole(x, np.uint32) for x in numbers.reshape(width, -1)])
         numbers[0] = np.cumsum(numbers[0], dtype=np.uint32)
-        grams.append(np.cumsum(whole(table, np.uint64, 8), dtype=np.uint64)[numbers])
-        counts.append(np.stack([whole(x, np.int64, 8) for x in sums.reshape(2, -1)]))
+        grams.append(np.cumsum(_whole(table, np.uint64), dtype=np.uint64)[numbers])
+        counts.append(np.stack([_whole(x, np.int64) for x in sums.reshape(2, -1)]))
     return np.concatenate(grams, 1), np.concatenate(counts, 1)
 
 
@@ -153,6 +166,24 @@ def _discounts(tally: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * y * b / a, 0.1 * k, 0.9 * k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))])
 
 
+def word_chances(types: np.ndarray, tally: np.ndarray) -> np.ndarray:
+    """Chances of words that follow ``types`` different ones; one never seen has what the others leave to one more."""
+    discount, vocabulary, total = _discounts(tally), int(tally[4]), max(1, int(tally[5]))
+    left = (discount[1:] @ [*tally[:2], vocabulary - tally[:2].sum()]) / total if vocabulary else 1.0
+    return (types - discount[np.minimum(types, 3)]) / total + left / (vocabulary + 1)
+
+
+def interpolated(p: np.ndarray, discount: np.ndarray, c: np.ndarray, total: np.ndarray, n1: np.ndarray, n2: np.ndarray, n3: np.ndarray) -> np.ndarray:
+    """Chances after one more word of context, which has ``total`` n-grams; ``p`` where it was never seen."""
+    mass = (c - discount[np.minimum(c, 3)]) + (discount[1] * n1 + discount[2] * n2 + discount[3] * n3) * p
+    return np.where(total > 0, mass / np.maximum(total, 1), p)
+
+
+def base_chances(raw: np.ndarray, tally: np.ndarray) -> np.ndarray:
+    """log10 chances of single words with add-one smoothing."""
+    return np.log10((raw + 1) / (int(tally[6]) + int(tally[4]) + 1))
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """Arrays and discounts from the longest n-grams down, and the words' own."""
@@ -172,20 +203,57 @@ class NgramModel:
         grams, sizes = ngrams(texts, self.order)
         before = _contexts(grams)
         known, types, raw = self.words.find(grams[-1], "count", "raw")
-        discount, vocabulary, total = _discounts(self.tally), int(self.tally[4]), max(1, int(self.tally[5]))
-        left = (discount[1:] @ [*self.tally[:2], vocabulary - self.tally[:2].sum()]) / total if vocabulary else 1.0
-        p = (types - discount[np.minimum(types, 3)]) / total + left / (vocabulary + 1)
+        p = word_chances(types, self.tally)
         for context, (counts, contexts, discount) in zip(before, reversed(self.levels)):
             _, c = counts.find(_keys(grams[-1], context), "count")
-            seen, all_, n1, n2, n3 = contexts.find(context, "total", "n1", "n2", "n3")
-            mass = (c - discount[np.minimum(c, 3)]) + (discount[1] * n1 + discount[2] * n2 + discount[3] * n3) * p
-            p = np.where(seen, mass / np.maximum(all_, 1), p)
-        base = np.log10((raw + 1) / (self.n_tokens + vocabulary + 1))
+            p = interpolated(p, discount, c, *contexts.find(context, "total", "n1", "n2", "n3")[1:])
+        base = base_chances(raw, self.tally)
         starts = np.cumsum(sizes) - sizes
         sums = {k: np.add.reduceat(v, starts) for k, v in (("n_known", known.astype(np.int64)), ("base_score", base), ("score", np.log10(p)))}
         return pd.DataFrame({"n_tokens": sizes} | sums)
 
 
+def merger(folder: str, buckets: int, width: int):
+    """A function for ``applyInPandas`` that merges a range's packed n-grams of ``width`` words, and writes their part of the model.
+
+    It returns the files' names, and the n-grams that are shorter.
+    """
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        counted = rows["kind"] == "ngrams"
+        packed, shorter = counted & (rows["width"] == width), counted & (rows["width"] < width)
+        out = [rows[~counted]]  # files of longer n-grams are passed on
+        if shorter.any():
+            out.append(_packed(*_unpacked(rows[shorter]), buckets))
+        if packed.any():
+            keys, grams, (counts, raw) = _summed(*_unpacked(rows[packed]))
+            n, bucket = len(grams), int(rows["bucket"].iloc[0])
+            values = {"key": keys, "count": counts} | ({"raw": raw} if n == 1 else {})
+            tally = _tally(counts) + [int(raw.sum())]
+            out.append(_rows(write_arrays(folder, pd.DataFrame(values)), kind="grams", bucket=bucket, width=n, tally=tally))
+            if n > 1:
+                context = _contexts(grams)[-1].view(np.int64)
+                by = np.argsort(context)
+                context, c = context[by], counts[by]
+                starts = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+                sums = {"total": c, "n1": c == 1, "n2": c == 2, "n3": c > 2}
+                sums = {k: np.add.reduceat(v.astype(np.int64), starts) for k, v in sums.items()}
+                out.append(_rows(write_arrays(folder, pd.DataFrame({"key": context[starts]} | sums)), kind="contexts", bucket=bucket, width=n))
+                out.append(_packed(grams[1:], np.stack([np.ones_like(raw), raw]), buckets))
+        return pd.concat(out)
+
+    return merge
+
+
+def level_files(files: list, folder: str, width: int) -> tuple[HashArrays, HashArrays, np.ndarray]:
+    """The n-grams of ``width`` words, their contexts, and the sum of their tallies, from the rows that ``merger`` returned."""
+    grams, contexts = ([r for r in files if (r["width"], r["kind"]) == (width, kind)] for kind in ("grams", "contexts"))
+    arrays = described(folder, grams, {"count": "int64"} | ({"raw": "int64"} if width == 1 else {}))
+    sums = described(folder, contexts, dict.fromkeys(("total", "n1", "n2", "n3"), "int64"))
+    tallies = [r["tally"] for r in files if r["width"] == width and r["tally"]]
+    return arrays, sums, np.sum([np.zeros(7, np.int64), *tallies], axis=0)
+
+
 def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
     """Count the n-grams of a whole ``text`` column, for contexts of up to ``order`` - 1 words.
 
@@ -208,35 +276,12 @@ def train_ngram_model(texts: DataFrame, order: int = 2) -> NgramModel:
                     yield _packed(np.concatenate(slices, 1), None, buckets)
                     slices = []
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        packed = rows["kind"] == "ngrams"
-        out = [rows[~packed]]  # files of longer n-grams are passed on
-        if packed.any():
-            keys, grams, (counts, raw) = _summed(*_unpacked(rows[packed]))
-            n, bucket = len(grams), int(rows["bucket"].iloc[0])
-            values = {"key": keys, "count": counts} | ({"raw": raw} if n == 1 else {})
-            tally = _tally(counts) + [int(raw.sum())]
-            out.append(_rows(write_arrays(folder, pd.DataFrame(values)), kind="grams", bucket=bucket, width=n, tally=tally))
-            if n > 1:
-                context = _contexts(grams)[-1].view(np.int64)
-                by = np.argsort(context)
-                context, c = context[by], counts[by]
-                starts = np.flatnonzero(np.diff(context, prepend=~context[:1]))
-                sums = {"total": c, "n1": c == 1, "n2": c == 2, "n3": c > 2}
-                sums = {k: np.add.reduceat(v.astype(np.int64), starts) for k, v in sums.items()}
-                out.append(_rows(write_arrays(folder, pd.DataFrame({"key": context[starts]} | sums)), kind="contexts", bucket=bucket, width=n))
-                out.append(_packed(grams[1:], np.stack([np.ones_like(raw), raw]), buckets))
-        return pd.concat(out)
-
     rows, levels = texts.select("text").mapInPandas(count, ROW_TYPE), []
-    for _ in range(order):
-        rows = rows.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(merge, ROW_TYPE)
+    for n in range(order, 0, -1):
+        rows = rows.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(merger(folder, buckets, n), ROW_TYPE)
     files = rows.drop("data").collect()
     for n in range(order, 0, -1):
-        grams, contexts = ([r for r in files if (r["width"], r["kind"]) == (n, kind)] for kind in ("grams", "contexts"))
-        tally = np.sum([np.zeros(7, np.int64), *(r["tally"] for r in grams)], axis=0)
-        arrays = described(folder, grams, {"count": "int64"} | ({"raw": "int64"} if n == 1 else {}))
-        sums = described(folder, contexts, dict.fromkeys(("total", "n1", "n2", "n3"), "int64"))
+        arrays, sums, tally = level_files(files, folder, n)
         levels.append((arrays, sums, _discounts(tally)))
     return NgramModel(order, tuple(levels[:-1]), levels[-1][0], tally, int(tally[6]))
 

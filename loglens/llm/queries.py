@@ -14,7 +14,8 @@ from loglens.llm.decontaminate import is_contaminated, passage_finder
 from loglens.llm.fill_in_middle import fill_in_middle, restore_order
 from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.neighbours import nearest_neighbours
-from loglens.llm.ngram_model import ngram_scorer, perplexity, train_ngram_model
+from loglens.llm.ngram_model import perplexity
+from loglens.llm.ngram_scores import score_corpus
 from loglens.llm.quality import quality_scorer
 from loglens.llm.sentencepiece import Vocabulary, default_model, piece_encoder
 from loglens.llm.sharding import shard_documents
@@ -94,10 +95,9 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a language model learned from six folds in seven."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _fold(F.col("doc_id"), 7) == 2
-    model = train_ngram_model(docs.where(~held_out), order=3)
-    scored = docs.select("doc_id", held_out.alias("held_out"), ngram_scorer(model)("text").alias("s"))
+    scored = score_corpus(docs.withColumn("held_out", held_out), learn=~F.col("held_out"), order=3)
     return scored.select(
-        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score", perplexity(F.col("s")).alias("perplexity")
+        "doc_id", "held_out", "scores.n_tokens", "scores.n_known", "scores.train_tokens", "scores.base_score", "scores.score", perplexity(F.col("scores")).alias("perplexity")
     )
 
 
